@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.catalogue import RAW_COLUMNS
+from reelhouse.catalogue import RAW_COLUMNS, WAREHOUSE_TABLES
 from reelhouse.functions.missing import normalize_missing as _normalize
 from reelhouse.functions.missing import null_if_marker
 from reelhouse.functions.parse import (
@@ -27,10 +27,13 @@ from reelhouse.functions.parse import (
     parse_score as _parse_score,
     parse_start_year as _parse_start_year,
 )
-from reelhouse.plans import analyses, reports
+from reelhouse.plans import analyses, changes, quality, reports
 from reelhouse.plans import clean as clean_plan
 from reelhouse.plans import model
+from reelhouse.session import warehouse_root
+from reelhouse.sources import csv
 from reelhouse.sources.tables import read_table
+from reelhouse.sources.warehouse import open_warehouse, save_warehouse, table_summary, warehouse_paths
 
 
 def raw_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,3 +215,167 @@ def zscore_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.outlier_labels(reports.zscore_series(model_from_exports(spark, data_dir)))
+
+
+# -- quality --------------------------------------------------------------------------------
+
+def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_id_report(raw_exports(spark, data_dir))
+
+
+def missing_marker_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.missing_marker_counts(raw_exports(spark, data_dir))
+
+
+def quarantine_unparseable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failing raw values, also written as the `quarantine` table beside the warehouse.
+
+    The cleaned staging keeps the failing rows with nulls; this table is where they can be
+    inspected. Returns the stored table read back.
+    """
+    failures = quality.quarantine_unparseable(raw_exports(spark, data_dir))
+    root = warehouse_root(spark, data_dir)
+    paths = save_warehouse({"quarantine": failures}, root)
+    return spark.read.parquet(paths["quarantine"])
+
+
+def export_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.export_header_drift(read_table(spark, data_dir, "export_lines"))
+
+
+def fact_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.fact_key_coverage(raw_exports(spark, data_dir))
+
+
+def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column profile of the staging table; the first three rows are printed as a preview."""
+    summary, preview = clean_plan.profile_table(staging_from_exports(spark, data_dir))
+    preview.show(truncate=40)
+    return summary
+
+
+# -- change feed and polls ------------------------------------------------------------------
+
+def title_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "title_updates")
+
+
+def rating_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "rating_polls")
+
+
+def dedup_title_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.dedup_events(title_updates(spark, data_dir)).select(*changes.UPDATE_COLUMNS)
+
+
+def late_title_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.late_events(title_updates(spark, data_dir))
+
+
+def latest_title_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.latest_title_metrics(rating_polls(spark, data_dir))
+
+
+def monthly_vote_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.monthly_vote_growth(rating_polls(spark, data_dir))
+
+
+def refresh_fact_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table with the latest polled metrics, stored as the warehouse's fact table.
+
+    The refreshed fact is written to the slot the current fact does not use and committed,
+    so the old fact stays readable until the new one is complete. Returns the stored rows.
+    """
+    fact = model_from_exports(spark, data_dir).fact_titles
+    refreshed = changes.refresh_fact_metrics(fact, changes.latest_title_metrics(rating_polls(spark, data_dir)))
+    paths = save_warehouse({"fact_titles": refreshed}, warehouse_root(spark, data_dir))
+    return spark.read.parquet(paths["fact_titles"])
+
+
+def merged_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.merge_catalogue(raw_exports(spark, data_dir), title_updates(spark, data_dir))
+
+
+def incremental_catalogue_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports with the change feed applied, stored as the `merged_catalogue` table.
+
+    The merge is a function of the exports and the whole feed, so a rerun, or a restart
+    after a stop, rewrites the same rows and never applies an event twice.
+    """
+    paths = save_warehouse({"merged_catalogue": merged_catalogue(spark, data_dir)},
+                           warehouse_root(spark, data_dir) + "_merged")
+    return spark.read.parquet(paths["merged_catalogue"])
+
+
+def incremental_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and store the seven warehouse tables from the merged catalogue."""
+    staging = incremental_catalogue_merge(spark, data_dir)
+    return store_warehouse(spark, staging, warehouse_root(spark, data_dir) + "_merged")
+
+
+# -- files and the stored warehouse ---------------------------------------------------------
+
+def store_warehouse(spark: SparkSession, staging: DataFrame, root: str) -> DataFrame:
+    """Store staging once, build the other six tables from the stored copy, commit all seven
+    together, and return (table_name, n_rows, n_columns) of the tables read back."""
+    save_warehouse({"staging": staging}, root)
+    stored_staging = spark.read.parquet(warehouse_paths(spark, root)["staging"])
+    built = model.build_model(stored_staging).tables()
+    built.pop("staging")
+    save_warehouse(built, root)
+    return table_summary(open_warehouse(spark, root, register_views=False), WAREHOUSE_TABLES)
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load job: clean the exports, store staging, build and store the star schema."""
+    return store_warehouse(spark, staging_from_exports(spark, data_dir), warehouse_root(spark, data_dir))
+
+
+def save_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the seven tables built from the exports, replacing earlier versions together."""
+    wh = model_from_exports(spark, data_dir)
+    root = warehouse_root(spark, data_dir)
+    save_warehouse(wh.tables(), root)
+    return table_summary(open_warehouse(spark, root, register_views=False), WAREHOUSE_TABLES)
+
+
+def stored_warehouse(spark: SparkSession, data_dir: str) -> model.Warehouse:
+    """The stored warehouse of this input, built first if none is committed yet."""
+    root = warehouse_root(spark, data_dir)
+    paths = warehouse_paths(spark, root)
+    if not all(name in paths for name in WAREHOUSE_TABLES):
+        build_warehouse(spark, data_dir)
+    return model.Warehouse.from_tables(open_warehouse(spark, root))
+
+
+def open_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reopen the stored tables by name (as temp views) and list them with their sizes."""
+    wh = stored_warehouse(spark, data_dir)
+    return spark.sql(" UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, count(*) AS n_rows FROM {name}" for name in WAREHOUSE_TABLES))
+
+
+def write_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write staging as a headed CSV folder (replacing earlier output) and read it back."""
+    path = warehouse_root(spark, data_dir) + "_csv/clean_titles"
+    csv.write_clean_csv(staging_from_exports(spark, data_dir), path)
+    return csv.load_staging(spark, path)
+
+
+def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the cleaned CSV folder into typed staging and store it once as a table."""
+    path = warehouse_root(spark, data_dir) + "_csv/clean_titles"
+    csv.write_clean_csv(staging_from_exports(spark, data_dir), path)
+    staging = csv.load_staging(spark, path)
+    paths = save_warehouse({"staging": staging}, warehouse_root(spark, data_dir) + "_csv")
+    return spark.read.parquet(paths["staging"])
+
+
+def clean_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaning job: raw exports in, staging written as CSV, profile printed; returns the
+    staging rows read back from what was written."""
+    staging = write_clean_csv(spark, data_dir)
+    summary, preview = clean_plan.profile_table(staging)
+    summary.show(20, truncate=False)
+    preview.show(truncate=40)
+    return staging
