@@ -279,3 +279,27 @@ def rating_metascore_fit(wh: Warehouse) -> DataFrame:
     return stats.select(slope.alias("slope"),
                         (F.col("_my") - slope * F.col("_mx")).alias("intercept"),
                         (F.col("_r") * F.col("_r")).alias("r_squared"), "n_rows")
+
+
+def genre_pair_counts(staging: DataFrame) -> DataFrame:
+    """Pairs of different genre tokens listed on the same staging row, with row counts and
+    the rows' rounded mean rating.
+
+    Each row's distinct tokens are sorted; rows with the same token list are aggregated
+    first, so pairs are generated once per distinct list, and only from within a row.
+    """
+    from reelhouse.operators.tokens import split_tokens
+
+    rows = staging.where(F.col("genre").isNotNull()).select(
+        F.array_sort(F.array_distinct(split_tokens("genre"))).alias("_tokens"), "imdb_rating")
+    per_list = rows.groupBy("_tokens").agg(F.count(F.lit(1)).alias("_n"),
+                                           exact_sum("imdb_rating").alias("_s"),
+                                           F.count("imdb_rating").alias("_nr"))
+    firsts = per_list.select(F.explode("_tokens").alias("genre_a"), "_tokens", "_n", "_s", "_nr")
+    pairs = firsts.select("genre_a",
+                          F.explode(F.filter("_tokens", lambda t: t > F.col("genre_a"))).alias("genre_b"),
+                          "_n", "_s", "_nr")
+    return (pairs.groupBy("genre_a", "genre_b")
+            .agg(F.sum("_n").alias("n_rows"), F.sum("_s").alias("_s"), F.sum("_nr").alias("_nr"))
+            .select("genre_a", "genre_b", F.col("n_rows").cast("long").alias("n_rows"),
+                    rounded_ratio("_s", "_nr", 2).alias("avg_rating")))

@@ -27,7 +27,7 @@ from reelhouse.functions.parse import (
     parse_score as _parse_score,
     parse_start_year as _parse_start_year,
 )
-from reelhouse.plans import analyses, changes, quality, reports
+from reelhouse.plans import analyses, changes, pipeline, quality, reports
 from reelhouse.plans import clean as clean_plan
 from reelhouse.plans import model
 from reelhouse.session import warehouse_root
@@ -316,14 +316,9 @@ def incremental_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFra
 # -- files and the stored warehouse ---------------------------------------------------------
 
 def store_warehouse(spark: SparkSession, staging: DataFrame, root: str) -> DataFrame:
-    """Store staging once, build the other six tables from the stored copy, commit all seven
-    together, and return (table_name, n_rows, n_columns) of the tables read back."""
-    save_warehouse({"staging": staging}, root)
-    stored_staging = spark.read.parquet(warehouse_paths(spark, root)["staging"])
-    built = model.build_model(stored_staging).tables()
-    built.pop("staging")
-    save_warehouse(built, root)
-    return table_summary(open_warehouse(spark, root, register_views=False), WAREHOUSE_TABLES)
+    """Store staging once, build the other six tables from the stored copy, commit them,
+    and return (table_name, n_rows, n_columns) of the tables read back."""
+    return pipeline.build_and_store(spark, staging, root)
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -379,3 +374,29 @@ def clean_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     summary.show(20, truncate=False)
     preview.show(truncate=40)
     return staging
+
+
+def genre_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.genre_pair_counts(staging_from_exports(spark, data_dir))
+
+
+def run_warehouse_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysis script: open the stored warehouse and run the eight analyses in order.
+
+    Returns every result row as (step, name, row as JSON)."""
+    stored_warehouse(spark, data_dir)
+    return pipeline.run_warehouse_analyses(spark, warehouse_root(spark, data_dir))
+
+
+def chart_tables_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the rating chart tables built from the stored warehouse; returns their sizes."""
+    stored_warehouse(spark, data_dir)
+    return pipeline.store_chart_tables(spark, warehouse_root(spark, data_dir),
+                                       pipeline.rating_chart_tables)
+
+
+def chart_tables_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the correlation and z-score chart tables; returns their sizes."""
+    stored_warehouse(spark, data_dir)
+    return pipeline.store_chart_tables(spark, warehouse_root(spark, data_dir),
+                                       pipeline.outlier_chart_tables)
