@@ -367,9 +367,14 @@ def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaning job: raw exports in, staging written as CSV, profile printed; returns the
-    staging rows read back from what was written."""
-    staging = write_clean_csv(spark, data_dir)
+    """The cleaning job: raw exports in, staging written as a CSV folder (replacing earlier
+    output), row and column counts, column types and the first three rows printed.
+
+    Returns the staging rows, the same rows the written folder holds; they are not parsed
+    back from the CSV text here (write_clean_csv and load_staging cover the round trip).
+    """
+    staging = staging_from_exports(spark, data_dir)
+    csv.write_clean_csv(staging, warehouse_root(spark, data_dir) + "_csv/clean_titles")
     summary, preview = clean_plan.profile_table(staging)
     summary.show(20, truncate=False)
     preview.show(truncate=40)
