@@ -226,14 +226,32 @@ def approx_distinct_titles_by_country(wh: Warehouse, rsd: float = 0.01) -> DataF
     return per.join(wh.dim_country, "country_sk").select("country_name", "n_titles_est")
 
 
-def approx_rating_quantiles_by_type(wh: Warehouse, accuracy: int = 10000) -> DataFrame:
-    """Estimated quartiles and median of ratings per type; each is an observed rating."""
-    per = (_rated(wh.fact_titles).where(F.col("type_sk").isNotNull()).groupBy("type_sk")
-           .agg(F.count(F.lit(1)).alias("n_titles"),
-                F.percentile_approx("imdb_rating", [0.25, 0.5, 0.75], accuracy).alias("_q")))
-    return per.join(wh.dim_type, "type_sk").select(
-        "type_name", "n_titles", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
-        F.col("_q")[2].alias("p75"))
+def closest_rank_quantiles(rows: DataFrame, by: Sequence[str], value: str,
+                           probs: Sequence[float]) -> DataFrame:
+    """Per group: (by..., n, q0, q1, ...), each q the observed value whose share of the group
+    at or below it is closest to its target share (ties to the smaller value).
+
+    Rows are counted per group and distinct value first; the running shares are then taken
+    over distinct values, not over rows.
+    """
+    counts = rows.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
+    w_all = Window.partitionBy(*by)
+    w_run = w_all.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shares = (counts.withColumn("_n", F.sum("_c").over(w_all))
+              .withColumn("_le", F.sum("_c").over(w_run) / F.col("_n")))
+    picks = [F.min_by(value, F.struct(F.abs(F.col("_le") - F.lit(p)), F.col(value))).alias(f"q{i}")
+             for i, p in enumerate(probs)]
+    return shares.groupBy(*by).agg(F.first("_n").alias("n"), *picks)
+
+
+def approx_rating_quantiles_by_type(wh: Warehouse) -> DataFrame:
+    """Quartiles and median of ratings per type, each an observed rating whose share of the
+    type at or below it is as close as possible to 0.25, 0.5 or 0.75."""
+    rows = _rated(wh.fact_titles).where(F.col("type_sk").isNotNull())
+    q = closest_rank_quantiles(rows, ["type_sk"], "imdb_rating", [0.25, 0.5, 0.75])
+    return q.join(wh.dim_type, "type_sk").select(
+        "type_name", F.col("n").cast("long").alias("n_titles"), F.col("q0").alias("p25"),
+        F.col("q1").alias("p50"), F.col("q2").alias("p75"))
 
 
 def exact_median(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
