@@ -86,14 +86,66 @@ def additions_of(titles: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_added")))
 
 
+_GROUP_STATE = ("changed_us long, update_id long, counted boolean, "
+                "year long, quarter long, type_name string")
+_TRANSITIONS = "year long, quarter long, type_name string, delta long"
+_ADDITIONS_SCHEMA = "year long, quarter long, type_name string, delta long"
+
+
+def _title_transitions(key, batches, state):
+    """Keep a title's winning event in state; emit -1 for the group it leaves and +1 for the
+    group it joins whenever a newer event changes its group."""
+    import pandas as pd
+
+    best = state.get if state.exists else None
+    for pdf in batches:
+        top = pdf.sort_values(["changed_us", "update_id"]).iloc[-1]
+        candidate = (int(top["changed_us"]), int(top["update_id"]), bool(top["counted"]),
+                     None if pd.isna(top["year"]) else int(top["year"]),
+                     None if pd.isna(top["quarter"]) else int(top["quarter"]),
+                     None if pd.isna(top["type_name"]) else str(top["type_name"]))
+        if best is None or (candidate[0], candidate[1]) > (best[0], best[1]):
+            out = []
+            if best is not None and best[2]:
+                out.append((best[3], best[4], best[5], -1))
+            if candidate[2]:
+                out.append((candidate[3], candidate[4], candidate[5], 1))
+            best = candidate
+            state.update(best)
+            if out:
+                yield pd.DataFrame(out, columns=["year", "quarter", "type_name", "delta"])
+
+
 def stream_additions_by_quarter(spark: SparkSession, source: str, state_dir: str,
                                 max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Counts of current titles per add quarter and type, from the streamed title state.
+    """Live count of current titles per add year, quarter and type from the change feed.
 
-    A title revised or deleted later counts only in its current group, because the counts
-    are taken over the current state of each title.
+    Each title's winning event (latest changed_at, then update_id) is kept in the state
+    store by a keyed stateful operator. When a newer event arrives, however late, the title
+    leaves its old group (-1) and joins its new one (+1); a delete, a missing type or an
+    unparseable add date joins no group. Every micro-batch writes its net change per group,
+    so the counts are the sum of the changes written so far.
     """
-    return additions_of(stream_title_upserts(spark, source, state_dir, max_files_per_trigger))
+    feed = folder_stream(spark, source, UPDATE_SCHEMA, max_files_per_trigger)
+    added = parse_added_date(null_if_marker("added_at"))
+    typed = null_if_marker("type")
+    events = feed.where(F.col("imdb_id").isNotNull()).select(
+        "imdb_id", F.unix_micros("changed_at").alias("changed_us"), "update_id",
+        ((F.col("action") == "upsert") & typed.isNotNull() & added.isNotNull()).alias("counted"),
+        F.year(added).cast("long").alias("year"), F.quarter(added).cast("long").alias("quarter"),
+        typed.alias("type_name"))
+    transitions = events.groupBy("imdb_id").applyInPandasWithState(
+        _title_transitions, _TRANSITIONS, _GROUP_STATE, "append", "NoTimeout")
+
+    def net_change(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("year", "quarter", "type_name").agg(F.sum("delta").alias("delta"))
+
+    changelog = f"{state_dir}/additions"
+    writer = transitions.writeStream.outputMode("append").foreachBatch(batch_writer(changelog, net_change))
+    run_available(writer, f"{state_dir}/checkpoints/additions")
+    log = read_changelog(spark, changelog, _ADDITIONS_SCHEMA)
+    return (log.groupBy("year", "quarter", "type_name").agg(F.sum("delta").cast("long").alias("n_added"))
+            .where(F.col("n_added") > 0))
 
 
 # -- hourly event counts --------------------------------------------------------------------
