@@ -154,13 +154,21 @@ def score_z(rows: DataFrame, value: str = "imdb_rating", by: Sequence[str] = (),
     """Add `z` (unrounded) and `category` to `rows`, with mean and sample deviation of `value`
     over all rows, or over each group of `by`.
 
-    The statistics are one aggregate row (or one per group) joined back; a deviation that is
-    null or zero gives a null z, which is 'normal'. Without groups the single statistics row
-    is broadcast, so scoring stays parallel instead of moving every row into one window.
+    Over all rows the statistics are a scalar subquery: one parallel aggregate whose single
+    result every task reads, instead of an empty window that would move every row into one
+    task. Per group they are one aggregate row per group joined back on the group key. A
+    deviation that is null or zero gives a null z, which is 'normal'.
     """
-    stats = rows.groupBy(*by).agg(F.avg(value).alias("_mean"), F.stddev_samp(value).alias("_sd"))
-    joined = rows.crossJoin(F.broadcast(stats)) if not by else rows.join(stats, list(by))
-    z = F.try_divide(F.col(value) - F.col("_mean"), F.col("_sd"))
+    if by:
+        stats = rows.groupBy(*by).agg(F.avg(value).alias("_mean"), F.stddev_samp(value).alias("_sd"))
+        joined = rows.join(stats, list(by))
+        mean, sd = F.col("_mean"), F.col("_sd")
+    else:
+        joined = rows
+        stats = rows.select(F.struct(F.avg(value).alias("mean"),
+                                     F.stddev_samp(value).alias("sd")).alias("stats")).scalar()
+        mean, sd = stats["mean"], stats["sd"]
+    z = F.try_divide(F.col(value) - mean, sd)
     return (joined.withColumn("z", z).withColumn("category", z_category("z", threshold))
             .drop("_mean", "_sd"))
 

@@ -80,10 +80,9 @@ def profile_table(staging: DataFrame, n: int = 3,
     spark = staging.sparkSession
     cols = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(staging.schema.fields)]
     schema_rows = spark.createDataFrame(cols, "position int, column_name string, data_type string")
-    count = staging.agg(F.count(F.lit(1)).alias("n_rows"))
-    summary = (schema_rows.crossJoin(F.broadcast(count))
-               .select("position", "column_name", "data_type", "n_rows",
-                       F.lit(len(cols)).cast("long").alias("n_columns")))
+    n_rows = staging.select(F.count(F.lit(1))).scalar()
+    summary = schema_rows.select("position", "column_name", "data_type", n_rows.alias("n_rows"),
+                                 F.lit(len(cols)).cast("long").alias("n_columns"))
     preview = staging.orderBy(*[F.col(c).asc_nulls_last() for c in order]).limit(n)
     return summary, preview
 
