@@ -6,9 +6,11 @@ rows), `export_lines` (catalogue export files, one row per physical line), `titl
 store tables write under the session's warehouse dir (see `reelhouse.session`), in a
 folder kept apart per input folder.
 
-Single-analysis jobs build the star schema lazily from the raw exports inside their own
-plan; the warehouse jobs (`build_warehouse`, `run_warehouse_analyses`, the chart-table jobs)
-store it once and reopen the stored tables, which is how large catalogues should be run.
+Analysis and report jobs read the stored warehouse of their input: it is built and stored
+on first use, and rebuilt when the export files (paths, sizes, modification times) or the
+library version differ from those recorded with it. So a catalogue is cleaned and modelled
+once, and every analysis afterwards reads the compact stored tables. Jobs whose purpose is
+the model itself (dimensions, bridge, fact) return it as a lazy plan over the exports.
 """
 
 from __future__ import annotations
@@ -32,8 +34,15 @@ from reelhouse.plans import clean as clean_plan
 from reelhouse.plans import model
 from reelhouse.session import warehouse_root
 from reelhouse.sources import csv
-from reelhouse.sources.tables import read_table
-from reelhouse.sources.warehouse import open_warehouse, save_warehouse, table_summary, warehouse_paths
+from reelhouse.sources.tables import read_table, table_path
+from reelhouse.sources.warehouse import (
+    committed_source,
+    open_warehouse,
+    save_warehouse,
+    source_signature,
+    table_summary,
+    warehouse_paths,
+)
 
 
 def raw_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +54,29 @@ def staging_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_from_exports(spark: SparkSession, data_dir: str) -> model.Warehouse:
+    """The star schema as a lazy plan over the raw exports (nothing stored)."""
     return model.build_model(staging_from_exports(spark, data_dir))
 
 
+def exports_signature(spark: SparkSession, data_dir: str) -> str:
+    """Fingerprint of the exports' files and of this library's version."""
+    from reelhouse import __version__
+
+    return source_signature(spark, [table_path(data_dir, "title_exports")], salt=__version__)
+
+
+def stored_warehouse(spark: SparkSession, data_dir: str) -> model.Warehouse:
+    """The stored warehouse of these exports, built and stored first when it is missing or
+    was built from other files (or by another library version)."""
+    root = warehouse_root(spark, data_dir)
+    signature = exports_signature(spark, data_dir)
+    paths = warehouse_paths(spark, root)
+    current = all(name in paths for name in WAREHOUSE_TABLES) and committed_source(spark, root) == signature
+    if not current:
+        pipeline.build_and_store(spark, staging_from_exports(spark, data_dir), root, signature)
+    return model.Warehouse.from_tables(open_warehouse(spark, root, register_views=False))
+
+
 # -- cleaning -------------------------------------------------------------------------------
 
 def normalize_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,93 +157,93 @@ def fact_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- analyses -------------------------------------------------------------------------------
 
 def top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.top_genres(model_from_exports(spark, data_dir))
+    return analyses.top_genres(stored_warehouse(spark, data_dir))
 
 
 def additions_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.additions_by_quarter(model_from_exports(spark, data_dir))
+    return analyses.additions_by_quarter(stored_warehouse(spark, data_dir))
 
 
 def additions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.additions_by_month(model_from_exports(spark, data_dir))
+    return analyses.additions_by_month(stored_warehouse(spark, data_dir))
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.top_countries(model_from_exports(spark, data_dir))
+    return analyses.top_countries(stored_warehouse(spark, data_dir))
 
 
 def ratings_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.ratings_by_decade(model_from_exports(spark, data_dir))
+    return analyses.ratings_by_decade(stored_warehouse(spark, data_dir))
 
 
 def ratings_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.ratings_by_release_year(model_from_exports(spark, data_dir))
+    return analyses.ratings_by_release_year(stored_warehouse(spark, data_dir))
 
 
 def compare_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.compare_types(model_from_exports(spark, data_dir))
+    return analyses.compare_types(stored_warehouse(spark, data_dir))
 
 
 def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.metric_correlations(model_from_exports(spark, data_dir))
+    return analyses.metric_correlations(stored_warehouse(spark, data_dir))
 
 
 def rating_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.rating_outliers(model_from_exports(spark, data_dir))
+    return analyses.rating_outliers(stored_warehouse(spark, data_dir))
 
 
 def rating_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.rating_bands(model_from_exports(spark, data_dir))
+    return analyses.rating_bands(stored_warehouse(spark, data_dir))
 
 
 def genre_ratings_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.genre_ratings_by_decade(model_from_exports(spark, data_dir))
+    return analyses.genre_ratings_by_decade(stored_warehouse(spark, data_dir))
 
 
 def country_genre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.country_genre_ratings(model_from_exports(spark, data_dir))
+    return analyses.country_genre_ratings(stored_warehouse(spark, data_dir))
 
 
 def approx_distinct_titles_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.approx_distinct_titles_by_country(model_from_exports(spark, data_dir))
+    return analyses.approx_distinct_titles_by_country(stored_warehouse(spark, data_dir))
 
 
 def approx_rating_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.approx_rating_quantiles_by_type(model_from_exports(spark, data_dir))
+    return analyses.approx_rating_quantiles_by_type(stored_warehouse(spark, data_dir))
 
 
 def median_rating_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.median_rating_by_decade(model_from_exports(spark, data_dir))
+    return analyses.median_rating_by_decade(stored_warehouse(spark, data_dir))
 
 
 def zscore_within_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.zscore_within_type(model_from_exports(spark, data_dir))
+    return analyses.zscore_within_type(stored_warehouse(spark, data_dir))
 
 
 def rating_metascore_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.rating_metascore_fit(model_from_exports(spark, data_dir))
+    return analyses.rating_metascore_fit(stored_warehouse(spark, data_dir))
 
 
 # -- report tables --------------------------------------------------------------------------
 
 def additions_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.additions_pivot(model_from_exports(spark, data_dir))
+    return reports.additions_pivot(stored_warehouse(spark, data_dir))
 
 
 def decade_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.decade_trend(model_from_exports(spark, data_dir))
+    return reports.decade_trend(stored_warehouse(spark, data_dir))
 
 
 def correlations_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.correlations_long(model_from_exports(spark, data_dir))
+    return reports.correlations_long(stored_warehouse(spark, data_dir))
 
 
 def zscore_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.zscore_series(model_from_exports(spark, data_dir))
+    return reports.zscore_series(stored_warehouse(spark, data_dir))
 
 
 def outlier_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.outlier_labels(reports.zscore_series(model_from_exports(spark, data_dir)))
+    return reports.outlier_labels(reports.zscore_series(stored_warehouse(spark, data_dir)))
 
 
 # -- quality --------------------------------------------------------------------------------
@@ -234,7 +263,7 @@ def quarantine_unparseable(spark: SparkSession, data_dir: str) -> DataFrame:
     inspected. Returns the stored table read back.
     """
     failures = quality.quarantine_unparseable(raw_exports(spark, data_dir))
-    root = warehouse_root(spark, data_dir)
+    root = warehouse_root(spark, data_dir) + "_quarantine"
     paths = save_warehouse({"quarantine": failures}, root)
     return spark.read.parquet(paths["quarantine"])
 
@@ -281,14 +310,16 @@ def monthly_vote_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_fact_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table with the latest polled metrics, stored as the warehouse's fact table.
+    """The stored fact table with the latest polled metrics, stored as the refreshed fact.
 
-    The refreshed fact is written to the slot the current fact does not use and committed,
-    so the old fact stays readable until the new one is complete. Returns the stored rows.
+    The refreshed fact is written to the slot its previous version does not use and then
+    committed, so the old one stays readable until the new one is complete. It is kept
+    beside the warehouse, so analyses of the exports themselves are unaffected. Returns the
+    stored rows.
     """
-    fact = model_from_exports(spark, data_dir).fact_titles
+    fact = stored_warehouse(spark, data_dir).fact_titles
     refreshed = changes.refresh_fact_metrics(fact, changes.latest_title_metrics(rating_polls(spark, data_dir)))
-    paths = save_warehouse({"fact_titles": refreshed}, warehouse_root(spark, data_dir))
+    paths = save_warehouse({"fact_titles": refreshed}, warehouse_root(spark, data_dir) + "_refreshed")
     return spark.read.parquet(paths["fact_titles"])
 
 
@@ -323,29 +354,22 @@ def store_warehouse(spark: SparkSession, staging: DataFrame, root: str) -> DataF
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load job: clean the exports, store staging, build and store the star schema."""
-    return store_warehouse(spark, staging_from_exports(spark, data_dir), warehouse_root(spark, data_dir))
+    return pipeline.build_and_store(spark, staging_from_exports(spark, data_dir),
+                                    warehouse_root(spark, data_dir), exports_signature(spark, data_dir))
 
 
 def save_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the seven tables built from the exports, replacing earlier versions together."""
     wh = model_from_exports(spark, data_dir)
     root = warehouse_root(spark, data_dir)
-    save_warehouse(wh.tables(), root)
+    save_warehouse(wh.tables(), root, exports_signature(spark, data_dir))
     return table_summary(open_warehouse(spark, root, register_views=False), WAREHOUSE_TABLES)
 
 
-def stored_warehouse(spark: SparkSession, data_dir: str) -> model.Warehouse:
-    """The stored warehouse of this input, built first if none is committed yet."""
-    root = warehouse_root(spark, data_dir)
-    paths = warehouse_paths(spark, root)
-    if not all(name in paths for name in WAREHOUSE_TABLES):
-        build_warehouse(spark, data_dir)
-    return model.Warehouse.from_tables(open_warehouse(spark, root))
-
-
 def open_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reopen the stored tables by name (as temp views) and list them with their sizes."""
-    wh = stored_warehouse(spark, data_dir)
+    stored_warehouse(spark, data_dir)
+    open_warehouse(spark, warehouse_root(spark, data_dir))
     return spark.sql(" UNION ALL ".join(
         f"SELECT '{name}' AS table_name, count(*) AS n_rows FROM {name}" for name in WAREHOUSE_TABLES))
 
@@ -382,7 +406,7 @@ def clean_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.genre_pair_counts(staging_from_exports(spark, data_dir))
+    return analyses.genre_pair_counts(stored_warehouse(spark, data_dir).staging)
 
 
 def run_warehouse_analyses(spark: SparkSession, data_dir: str) -> DataFrame:

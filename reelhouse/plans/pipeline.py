@@ -77,14 +77,16 @@ def store_chart_tables(spark: SparkSession, root: str, build) -> DataFrame:
     return table_summary(stored, tuple(tables))
 
 
-def build_and_store(spark: SparkSession, staging: DataFrame, root: str) -> DataFrame:
+def build_and_store(spark: SparkSession, staging: DataFrame, root: str,
+                    source: str | None = None) -> DataFrame:
     """Store staging once, build the other six tables from the stored copy, and commit them;
-    returns (table_name, n_rows, n_columns) of the stored tables."""
+    returns (table_name, n_rows, n_columns) of the stored tables. `source` is recorded with
+    the final commit, which makes the seven tables current together."""
     save_warehouse({"staging": staging}, root)
     stored_staging = spark.read.parquet(warehouse_paths(spark, root)["staging"])
     built = model.build_model(stored_staging).tables()
     built.pop("staging")
-    save_warehouse(built, root)
+    save_warehouse(built, root, source)
     return table_summary(open_warehouse(spark, root, register_views=False), WAREHOUSE_TABLES)
 
 

@@ -26,40 +26,62 @@ from pyspark.sql.utils import AnalysisException
 COMMITS = "_commits"
 
 
-def _latest_commit(spark: SparkSession, root: str) -> tuple[int, dict[str, str]]:
+_COMMIT_SCHEMA = "generation long, slots string, source string"
+
+
+def _latest_commit(spark: SparkSession, root: str) -> tuple[int, dict[str, str], str | None]:
     try:
-        log = spark.read.schema("generation long, slots string").json(f"{root}/{COMMITS}")
+        log = spark.read.schema(_COMMIT_SCHEMA).json(f"{root}/{COMMITS}")
         row = log.orderBy(F.col("generation").desc()).limit(1).collect()
     except AnalysisException:
-        return 0, {}
+        return 0, {}, None
     if not row:
-        return 0, {}
-    return row[0]["generation"], json.loads(row[0]["slots"])
+        return 0, {}, None
+    return row[0]["generation"], json.loads(row[0]["slots"]), row[0]["source"]
+
+
+def source_signature(spark: SparkSession, paths: list[str], salt: str = "") -> str:
+    """A fingerprint of input files: their paths, sizes and modification times.
+
+    Listed with the binaryFile source without reading file contents, and folded to one value
+    inside Spark, so only a single row reaches the driver however many files there are.
+    """
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+               .select(F.xxhash64("path", "length", "modificationTime").alias("h")))
+    row = listing.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("h") % F.lit(1 << 31)).alias("s"),
+                      F.bit_xor("h").alias("x")).first()
+    return f"{salt}:{row['n']}:{row['s']}:{row['x']}"
 
 
-def save_warehouse(tables: Mapping[str, DataFrame], root: str) -> dict[str, str]:
+def save_warehouse(tables: Mapping[str, DataFrame], root: str, source: str | None = None) -> dict[str, str]:
     """Store each DataFrame under its name, replacing earlier versions together.
 
-    Tables not given keep their current version. Returns the committed name → path map.
+    Tables not given keep their current version. `source` (e.g. a `source_signature`) is
+    recorded with the commit. Returns the committed name → path map.
     """
     if not tables:
         raise ValueError("nothing to save")
     spark = next(iter(tables.values())).sparkSession
-    generation, slots = _latest_commit(spark, root)
+    generation, slots, _ = _latest_commit(spark, root)
     new_slots = dict(slots)
     for name, df in tables.items():
         slot = "b" if slots.get(name) == "a" else "a"
         df.write.mode("overwrite").parquet(f"{root}/{name}/{slot}")
         new_slots[name] = slot
-    record = spark.createDataFrame([(generation + 1, json.dumps(new_slots, sort_keys=True))],
-                                   "generation long, slots string")
+    record = spark.createDataFrame([(generation + 1, json.dumps(new_slots, sort_keys=True), source)],
+                                   _COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").json(f"{root}/{COMMITS}")
     return {name: f"{root}/{name}/{slot}" for name, slot in new_slots.items()}
 
 
+def committed_source(spark: SparkSession, root: str) -> str | None:
+    """The source recorded with the latest commit, if any."""
+    return _latest_commit(spark, root)[2]
+
+
 def warehouse_paths(spark: SparkSession, root: str) -> dict[str, str]:
     """Name → path of every table in the latest committed version (empty if none)."""
-    _, slots = _latest_commit(spark, root)
+    _, slots, _ = _latest_commit(spark, root)
     return {name: f"{root}/{name}/{slot}" for name, slot in slots.items()}
 
 

@@ -92,30 +92,6 @@ _TRANSITIONS = "year long, quarter long, type_name string, delta long"
 _ADDITIONS_SCHEMA = "year long, quarter long, type_name string, delta long"
 
 
-def _title_transitions(key, batches, state):
-    """Keep a title's winning event in state; emit -1 for the group it leaves and +1 for the
-    group it joins whenever a newer event changes its group."""
-    import pandas as pd
-
-    best = state.get if state.exists else None
-    for pdf in batches:
-        top = pdf.sort_values(["changed_us", "update_id"]).iloc[-1]
-        candidate = (int(top["changed_us"]), int(top["update_id"]), bool(top["counted"]),
-                     None if pd.isna(top["year"]) else int(top["year"]),
-                     None if pd.isna(top["quarter"]) else int(top["quarter"]),
-                     None if pd.isna(top["type_name"]) else str(top["type_name"]))
-        if best is None or (candidate[0], candidate[1]) > (best[0], best[1]):
-            out = []
-            if best is not None and best[2]:
-                out.append((best[3], best[4], best[5], -1))
-            if candidate[2]:
-                out.append((candidate[3], candidate[4], candidate[5], 1))
-            best = candidate
-            state.update(best)
-            if out:
-                yield pd.DataFrame(out, columns=["year", "quarter", "type_name", "delta"])
-
-
 def stream_additions_by_quarter(spark: SparkSession, source: str, state_dir: str,
                                 max_files_per_trigger: int | None = 1) -> DataFrame:
     """Live count of current titles per add year, quarter and type from the change feed.
@@ -126,6 +102,31 @@ def stream_additions_by_quarter(spark: SparkSession, source: str, state_dir: str
     unparseable add date joins no group. Every micro-batch writes its net change per group,
     so the counts are the sum of the changes written so far.
     """
+    # Defined here so that it is shipped to Python workers by value and needs nothing from
+    # this package there.
+    def _title_transitions(key, batches, state):
+        """Keep a title's winning event in state; emit -1 for the group it leaves and +1 for the
+        group it joins whenever a newer event changes its group."""
+        import pandas as pd
+
+        best = state.get if state.exists else None
+        for pdf in batches:
+            top = pdf.sort_values(["changed_us", "update_id"]).iloc[-1]
+            candidate = (int(top["changed_us"]), int(top["update_id"]), bool(top["counted"]),
+                         None if pd.isna(top["year"]) else int(top["year"]),
+                         None if pd.isna(top["quarter"]) else int(top["quarter"]),
+                         None if pd.isna(top["type_name"]) else str(top["type_name"]))
+            if best is None or (candidate[0], candidate[1]) > (best[0], best[1]):
+                out = []
+                if best is not None and best[2]:
+                    out.append((best[3], best[4], best[5], -1))
+                if candidate[2]:
+                    out.append((candidate[3], candidate[4], candidate[5], 1))
+                best = candidate
+                state.update(best)
+                if out:
+                    yield pd.DataFrame(out, columns=["year", "quarter", "type_name", "delta"])
+
     feed = folder_stream(spark, source, UPDATE_SCHEMA, max_files_per_trigger)
     added = parse_added_date(null_if_marker("added_at"))
     typed = null_if_marker("type")
