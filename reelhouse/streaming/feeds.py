@@ -104,28 +104,31 @@ def stream_additions_by_quarter(spark: SparkSession, source: str, state_dir: str
     """
     # Defined here so that it is shipped to Python workers by value and needs nothing from
     # this package there.
-    def _title_transitions(key, batches, state):
-        """Keep a title's winning event in state; emit -1 for the group it leaves and +1 for the
-        group it joins whenever a newer event changes its group."""
+    def title_transitions(key, batches, state):
+        """Keep a title's winning event in state; emit -1 for the group it leaves and +1 for
+        the group it joins when newer events move it."""
+        import numpy as np
         import pandas as pd
 
-        best = state.get if state.exists else None
+        previous = state.get if state.exists else None
+        best = previous
         for pdf in batches:
-            top = pdf.sort_values(["changed_us", "update_id"]).iloc[-1]
-            candidate = (int(top["changed_us"]), int(top["update_id"]), bool(top["counted"]),
-                         None if pd.isna(top["year"]) else int(top["year"]),
-                         None if pd.isna(top["quarter"]) else int(top["quarter"]),
-                         None if pd.isna(top["type_name"]) else str(top["type_name"]))
-            if best is None or (candidate[0], candidate[1]) > (best[0], best[1]):
-                out = []
-                if best is not None and best[2]:
-                    out.append((best[3], best[4], best[5], -1))
-                if candidate[2]:
-                    out.append((candidate[3], candidate[4], candidate[5], 1))
-                best = candidate
-                state.update(best)
-                if out:
-                    yield pd.DataFrame(out, columns=["year", "quarter", "type_name", "delta"])
+            changed, ids = pdf["changed_us"].to_numpy(), pdf["update_id"].to_numpy()
+            i = int(np.lexsort((ids, changed))[-1])
+            if best is None or (int(changed[i]), int(ids[i])) > (best[0], best[1]):
+                row = pdf.iloc[i]
+                best = (int(changed[i]), int(ids[i]), bool(row["counted"]),
+                        None if pd.isna(row["year"]) else int(row["year"]),
+                        None if pd.isna(row["quarter"]) else int(row["quarter"]),
+                        None if pd.isna(row["type_name"]) else str(row["type_name"]))
+        if best is previous:
+            return
+        state.update(best)
+        old = previous[2:] if previous is not None and previous[2] else None
+        new = best[2:] if best[2] else None
+        if old != new:
+            out = ([(*old[1:], -1)] if old else []) + ([(*new[1:], 1)] if new else [])
+            yield pd.DataFrame(out, columns=["year", "quarter", "type_name", "delta"])
 
     feed = folder_stream(spark, source, UPDATE_SCHEMA, max_files_per_trigger)
     added = parse_added_date(null_if_marker("added_at"))
@@ -136,7 +139,7 @@ def stream_additions_by_quarter(spark: SparkSession, source: str, state_dir: str
         F.year(added).cast("long").alias("year"), F.quarter(added).cast("long").alias("quarter"),
         typed.alias("type_name"))
     transitions = events.groupBy("imdb_id").applyInPandasWithState(
-        _title_transitions, _TRANSITIONS, _GROUP_STATE, "append", "NoTimeout")
+        title_transitions, _TRANSITIONS, _GROUP_STATE, "append", "NoTimeout")
 
     def net_change(batch: DataFrame) -> DataFrame:
         return batch.groupBy("year", "quarter", "type_name").agg(F.sum("delta").alias("delta"))
