@@ -122,3 +122,68 @@ def refresh_fact_metrics(fact: DataFrame, metrics: DataFrame) -> DataFrame:
         F.coalesce("_m", "metascore").alias("metascore") if c == "metascore" else F.col(c)
         for c in FACT_COLUMNS
     ])
+
+
+def title_version_history(feed: DataFrame) -> DataFrame:
+    """Every event of the change feed as a version of its title, with the interval during
+    which it was the title's current state.
+
+    Versions are ordered per title by (changed_at, update_id). valid_to is the changed_at of
+    the title's next version, null for its latest; is_current marks the latest. Instead of a
+    window per title, which would put all versions of a heavily revised title into one task,
+    the events are numbered in one distributed sort and each is joined to the event numbered
+    after it, a join on a unique key.
+    """
+    from reelhouse.operators.keys import number_rows
+
+    events = dedup_events(feed).where(F.col("imdb_id").isNotNull()).select(
+        "imdb_id", "update_id", "changed_at", "action", "title", "type", "added_at")
+    numbered = number_rows(events, [F.col("imdb_id"), F.col("changed_at"), F.col("update_id")], "_pos")
+    following = numbered.select(F.col("_pos").alias("_prev"), F.col("imdb_id").alias("_next_id"),
+                                F.col("changed_at").alias("_next_at"))
+    firsts = numbered.groupBy("imdb_id").agg(F.min("_pos").alias("_first"))
+    linked = numbered.join(following, numbered["_pos"] + 1 == following["_prev"], "left")
+    same_title = F.col("_next_id") == F.col("imdb_id")
+    return (linked.join(firsts, "imdb_id")
+            .select("imdb_id", (F.col("_pos") - F.col("_first") + 1).alias("version"), "update_id",
+                    "action", F.col("changed_at").alias("valid_from"),
+                    F.when(same_title, F.col("_next_at")).alias("valid_to"),
+                    F.coalesce(~same_title, F.lit(True)).alias("is_current"),
+                    "title", "type", "added_at"))
+
+
+def rating_drift(polls: DataFrame) -> DataFrame:
+    """Per title: rating and votes at its first and latest poll where each parses, their
+    change, and the polls between them.
+
+    First and latest are min and max over (polled_at, poll_id, value) structs, so the job is
+    one aggregate with map-side partial results, whatever the number of polls of a title.
+    """
+    parsed = parsed_polls(polls)
+
+    def first_last(value: str):
+        present = F.when(F.col(value).isNotNull(), F.struct("polled_at", "poll_id", value))
+        return F.min(present)[value], F.max(present)[value]
+
+    first_r, last_r = first_last("imdb_rating")
+    first_v, last_v = first_last("imdb_votes")
+    per = parsed.groupBy("imdb_id").agg(
+        F.min("polled_at").alias("first_polled_at"), F.max("polled_at").alias("last_polled_at"),
+        first_r.alias("first_rating"), last_r.alias("last_rating"),
+        first_v.alias("first_votes"), last_v.alias("last_votes"),
+        F.count(F.lit(1)).alias("n_polls"))
+    return per.select(
+        "imdb_id", "first_polled_at", "last_polled_at", "first_rating", "last_rating",
+        F.round(F.col("last_rating") - F.col("first_rating"), 1).alias("rating_change"),
+        "first_votes", "last_votes", (F.col("last_votes") - F.col("first_votes")).alias("votes_change"),
+        "n_polls")
+
+
+def delete_share_by_month(feed: DataFrame) -> DataFrame:
+    """Change events per UTC month of change time: events, deletes and the deletes' share."""
+    events = dedup_events(feed)
+    per = events.groupBy(utc_month("changed_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.count_if(F.col("action") == "delete").alias("n_deletes"))
+    return per.select("month", "n_events", "n_deletes",
+                      F.round(F.col("n_deletes") / F.col("n_events"), 4).alias("delete_share")).orderBy("month")

@@ -429,3 +429,18 @@ def chart_tables_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     stored_warehouse(spark, data_dir)
     return pipeline.store_chart_tables(spark, warehouse_root(spark, data_dir),
                                        pipeline.outlier_chart_tables)
+
+
+def title_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change event as a version of its title, with the interval it was current."""
+    return changes.title_version_history(title_updates(spark, data_dir))
+
+
+def rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating and votes at each title's first and latest poll, and their change."""
+    return changes.rating_drift(rating_polls(spark, data_dir))
+
+
+def delete_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change events and deletes per UTC month of change time."""
+    return changes.delete_share_by_month(title_updates(spark, data_dir))
