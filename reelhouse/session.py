@@ -9,12 +9,13 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution (runtime join choice, partition
 # coalescing, skew splitting) and UTC as the session time zone, so calendar parts of
-# timestamps mean the same on every cluster.
+# timestamps mean the same on every cluster. The web UI is off unless asked for.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
 }
 
 
