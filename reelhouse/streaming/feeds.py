@@ -191,7 +191,7 @@ def stream_hourly_update_counts(spark: SparkSession, source: str, state_dir: str
 _METRICS_SCHEMA = ("imdb_id string, last_polled_at timestamp, "
                    "r struct<polled_at: timestamp, poll_id: long, v: double>, "
                    "v struct<polled_at: timestamp, poll_id: long, v: double>, "
-                   "m struct<polled_at: timestamp, poll_id: long, v: double>, polls array<long>")
+                   "m struct<polled_at: timestamp, poll_id: long, v: double>, n_polls long")
 
 
 def _latest(value) -> F.Column:
@@ -202,17 +202,18 @@ def stream_latest_title_metrics(spark: SparkSession, source: str, state_dir: str
                                 max_files_per_trigger: int | None = 1) -> DataFrame:
     """Latest parsed rating, votes and metascore per title from the polls read as a stream.
 
-    Per title the state holds, for each metric, the maximum (polled_at, poll_id, value) over
-    polls where the value parses, and the set of poll ids seen; an older poll never wins
-    and a repeated poll id changes nothing.
+    A streaming deduplication on poll_id drops stored copies (its state is keyed by poll id,
+    so no title concentrates it); per title the state then holds, for each metric, the
+    maximum (polled_at, poll_id, value) over polls where the value parses, and the poll
+    count. An older poll never wins and a repeated poll id changes nothing.
     """
-    polls = folder_stream(spark, source, POLL_SCHEMA, max_files_per_trigger)
+    polls = folder_stream(spark, source, POLL_SCHEMA, max_files_per_trigger).dropDuplicates(["poll_id"])
     state = polls.groupBy("imdb_id").agg(
         F.max("polled_at").alias("last_polled_at"),
         _latest(parse_score(null_if_marker("imdb_rating"))).alias("r"),
         _latest(parse_grouped_number(null_if_marker("imdb_votes"))).alias("v"),
         _latest(parse_score(null_if_marker("metascore"))).alias("m"),
-        F.collect_set("poll_id").alias("polls"))
+        F.count(F.lit(1)).alias("n_polls"))
     changelog = f"{state_dir}/polls"
     writer = state.writeStream.outputMode("update").foreachBatch(batch_writer(changelog))
     run_available(writer, f"{state_dir}/checkpoints/polls")
@@ -221,4 +222,4 @@ def stream_latest_title_metrics(spark: SparkSession, source: str, state_dir: str
     current = log.join(latest, ["imdb_id", "batch_id"])
     return current.select("imdb_id", "last_polled_at", F.col("r.v").alias("imdb_rating"),
                           F.col("v.v").alias("imdb_votes"), F.col("m.v").alias("metascore"),
-                          F.size("polls").cast("long").alias("n_polls"))
+                          F.col("n_polls").cast("long").alias("n_polls"))
