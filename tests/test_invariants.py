@@ -69,3 +69,10 @@ def test_dedup_is_idempotent(spark, sf0001):
     once = changes.dedup_events(feed)
     assert once.count() == feed.select("update_id").distinct().count()
     assert changes.dedup_events(once).count() == once.count()
+
+
+def test_cleaning_ignores_column_order_and_extra_columns(spark, sf0001):
+    raw = read_table(spark, sf0001, "title_exports")
+    shuffled = raw.select(*reversed(raw.columns), F.lit("extra").alias("unused"))
+    assert rows_of(clean_titles(raw).collect()) == rows_of(clean_titles(shuffled).collect())
+    assert clean_titles(shuffled).count() == raw.count()
