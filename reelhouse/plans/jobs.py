@@ -8,7 +8,7 @@ folder kept apart per input folder.
 
 Analysis and report jobs read the stored warehouse of their input: it is built and stored
 on first use, and rebuilt when the export files (paths, sizes, modification times) or the
-library version differ from those recorded with it. So a catalogue is cleaned and modelled
+library's code differ from those recorded with it. So a catalogue is cleaned and modelled
 once, and every analysis afterwards reads the compact stored tables. Jobs whose purpose is
 the model itself (dimensions, bridge, fact) return it as a lazy plan over the exports.
 """
@@ -58,11 +58,22 @@ def model_from_exports(spark: SparkSession, data_dir: str) -> model.Warehouse:
     return model.build_model(staging_from_exports(spark, data_dir))
 
 
-def exports_signature(spark: SparkSession, data_dir: str) -> str:
-    """Fingerprint of the exports' files and of this library's version."""
-    from reelhouse import __version__
+def _code_fingerprint() -> str:
+    """Hash of this package's source files, so a changed cleaning or model rebuilds."""
+    import hashlib
+    from pathlib import Path
+
+    root = Path(__file__).resolve().parent.parent
+    digest = hashlib.sha1()
+    for path in sorted(root.rglob("*.py")):
+        digest.update(path.relative_to(root).as_posix().encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:16]
 
-    return source_signature(spark, [table_path(data_dir, "title_exports")], salt=__version__)
+
+def exports_signature(spark: SparkSession, data_dir: str) -> str:
+    """Fingerprint of the exports' files and of this library's code."""
+    return source_signature(spark, [table_path(data_dir, "title_exports")], salt=_code_fingerprint())
 
 
 def stored_warehouse(spark: SparkSession, data_dir: str) -> model.Warehouse:
