@@ -84,3 +84,19 @@ def test_poll_metrics_ignore_older_and_unparsed_polls(spark):
     spark.createDataFrame(later, feeds.POLL_SCHEMA).coalesce(1).write.parquet(f"{source}/b1")
     rows = [tuple(r) for r in feeds.stream_latest_title_metrics(spark, f"{source}/*", f"{run}/state").collect()]
     assert rows == [("tt1", T0 + dt.timedelta(days=6), 7.5, 1000.0, 70.0, 4)]
+
+
+def test_incremental_additions_equal_a_recount_of_current_titles(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from reelhouse.sources.tables import read_table
+    from tests.compare import rows_of
+
+    run = new_run_dir(spark, "stream_test")
+    feed = read_table(spark, sf001, "title_updates")
+    # three files in an order unrelated to time, to exercise late events across batches
+    for i in (2, 0, 1):
+        feed.where(F.col("update_id") % 3 == i).coalesce(1).write.parquet(f"{run}/feed/b{i}")
+    live = feeds.stream_additions_by_quarter(spark, f"{run}/feed/*", f"{run}/additions")
+    recount = feeds.additions_of(feeds.stream_title_upserts(spark, f"{run}/feed/*", f"{run}/titles"))
+    assert rows_of(live.collect()) == rows_of(recount.select("year", "quarter", "type_name", "n_added").collect())
