@@ -36,7 +36,7 @@ from reelhouse.session import warehouse_root
 from reelhouse.sources import csv
 from reelhouse.sources.tables import read_table, table_path
 from reelhouse.sources.warehouse import (
-    committed_source,
+    latest_commit,
     open_warehouse,
     save_warehouse,
     source_signature,
@@ -81,11 +81,11 @@ def stored_warehouse(spark: SparkSession, data_dir: str) -> model.Warehouse:
     was built from other files (or by another library version)."""
     root = warehouse_root(spark, data_dir)
     signature = exports_signature(spark, data_dir)
-    paths = warehouse_paths(spark, root)
-    current = all(name in paths for name in WAREHOUSE_TABLES) and committed_source(spark, root) == signature
-    if not current:
+    _, slots, source = latest_commit(spark, root)
+    if not (all(name in slots for name in WAREHOUSE_TABLES) and source == signature):
         pipeline.build_and_store(spark, staging_from_exports(spark, data_dir), root, signature)
-    return model.Warehouse.from_tables(open_warehouse(spark, root, register_views=False))
+        _, slots, _ = latest_commit(spark, root)
+    return model.Warehouse.from_tables(open_warehouse(spark, root, register_views=False, slots=slots))
 
 
 # -- cleaning -------------------------------------------------------------------------------

@@ -29,7 +29,8 @@ COMMITS = "_commits"
 _COMMIT_SCHEMA = "generation long, slots string, source string"
 
 
-def _latest_commit(spark: SparkSession, root: str) -> tuple[int, dict[str, str], str | None]:
+def latest_commit(spark: SparkSession, root: str) -> tuple[int, dict[str, str], str | None]:
+    """(generation, table → slot, recorded source) of the latest commit; (0, {}, None) if none."""
     try:
         log = spark.read.schema(_COMMIT_SCHEMA).json(f"{root}/{COMMITS}")
         row = log.orderBy(F.col("generation").desc()).limit(1).collect()
@@ -62,7 +63,7 @@ def save_warehouse(tables: Mapping[str, DataFrame], root: str, source: str | Non
     if not tables:
         raise ValueError("nothing to save")
     spark = next(iter(tables.values())).sparkSession
-    generation, slots, _ = _latest_commit(spark, root)
+    generation, slots, _ = latest_commit(spark, root)
     new_slots = dict(slots)
     for name, df in tables.items():
         slot = "b" if slots.get(name) == "a" else "a"
@@ -74,20 +75,22 @@ def save_warehouse(tables: Mapping[str, DataFrame], root: str, source: str | Non
     return {name: f"{root}/{name}/{slot}" for name, slot in new_slots.items()}
 
 
-def committed_source(spark: SparkSession, root: str) -> str | None:
-    """The source recorded with the latest commit, if any."""
-    return _latest_commit(spark, root)[2]
-
-
 def warehouse_paths(spark: SparkSession, root: str) -> dict[str, str]:
     """Name → path of every table in the latest committed version (empty if none)."""
-    _, slots, _ = _latest_commit(spark, root)
+    _, slots, _ = latest_commit(spark, root)
     return {name: f"{root}/{name}/{slot}" for name, slot in slots.items()}
 
 
-def open_warehouse(spark: SparkSession, root: str, register_views: bool = True) -> dict[str, DataFrame]:
-    """Reopen the stored tables by name; optionally register each as a temp view for SQL."""
-    paths = warehouse_paths(spark, root)
+def open_warehouse(spark: SparkSession, root: str, register_views: bool = True,
+                   slots: dict[str, str] | None = None) -> dict[str, DataFrame]:
+    """Reopen the stored tables by name; optionally register each as a temp view for SQL.
+
+    `slots` (from `latest_commit`) saves reading the commit log again.
+    """
+    if slots is None:
+        paths = warehouse_paths(spark, root)
+    else:
+        paths = {name: f"{root}/{name}/{slot}" for name, slot in slots.items()}
     if not paths:
         raise FileNotFoundError(f"no committed warehouse under {root}")
     tables = {name: spark.read.parquet(path) for name, path in paths.items()}
