@@ -177,8 +177,9 @@ def rating_outliers(wh: Warehouse, k: int = 15, threshold: float = 2.0) -> DataF
     """The k rated, typed fact rows with the largest absolute rating z-score, labelled."""
     pop = _rated(wh.fact_titles).where(F.col("type_sk").isNotNull()).join(wh.dim_type, "type_sk")
     scored = score_z(pop, threshold=threshold)
+    # rows of one id and title can tie on |z| from both sides of the mean: higher z first
     top = scored.orderBy(F.abs("z").desc_nulls_last(), F.col("imdb_id").asc_nulls_last(),
-                         F.col("title").asc_nulls_last()).limit(k)
+                         F.col("title").asc_nulls_last(), F.col("z").desc_nulls_last()).limit(k)
     return top.select("title", "type_name", "imdb_rating", F.round("z", 2).alias("z_score"),
                       "category")
 
