@@ -154,23 +154,30 @@ def score_z(rows: DataFrame, value: str = "imdb_rating", by: Sequence[str] = (),
     """Add `z` (unrounded) and `category` to `rows`, with mean and sample deviation of `value`
     over all rows, or over each group of `by`.
 
-    Over all rows the statistics are a scalar subquery: one parallel aggregate whose single
-    result every task reads, instead of an empty window that would move every row into one
-    task. Per group they are one aggregate row per group joined back on the group key. A
-    deviation that is null or zero gives a null z, which is 'normal'.
+    z is computed as (x·n − Σx) / (n·sd) with the numerator in exact decimals, so it does not
+    depend on the order in which partial sums meet, and values lying symmetrically around
+    the mean get exactly opposite scores (equal |z| ties are then broken by the caller's
+    keys, not by rounding noise). Over all rows the statistics are a scalar subquery: one
+    parallel aggregate whose single result every task reads, instead of an empty window
+    that would move every row into one task. Per group they are one aggregate row per group
+    joined back on the group key. A deviation that is null or zero gives a null z, which is
+    'normal'.
     """
+    stats_cols = [F.count(value).alias("n"), exact_sum(value).alias("s"),
+                  F.stddev_samp(value).alias("sd")]
     if by:
-        stats = rows.groupBy(*by).agg(F.avg(value).alias("_mean"), F.stddev_samp(value).alias("_sd"))
+        stats = rows.groupBy(*by).agg(*[c.alias("_" + name) for c, name in
+                                        zip(stats_cols, ("n", "s", "sd"))])
         joined = rows.join(stats, list(by))
-        mean, sd = F.col("_mean"), F.col("_sd")
+        n, total, sd = F.col("_n"), F.col("_s"), F.col("_sd")
     else:
         joined = rows
-        stats = rows.select(F.struct(F.avg(value).alias("mean"),
-                                     F.stddev_samp(value).alias("sd")).alias("stats")).scalar()
-        mean, sd = stats["mean"], stats["sd"]
-    z = F.try_divide(F.col(value) - mean, sd)
+        stats = rows.select(F.struct(*stats_cols).alias("stats")).scalar()
+        n, total, sd = stats["n"], stats["s"], stats["sd"]
+    numerator = F.col(value).cast(EXACT_TYPE) * n - total
+    z = F.try_divide(numerator.cast("double"), n.cast("double") * sd)
     return (joined.withColumn("z", z).withColumn("category", z_category("z", threshold))
-            .drop("_mean", "_sd"))
+            .drop("_n", "_s", "_sd"))
 
 
 def rating_outliers(wh: Warehouse, k: int = 15, threshold: float = 2.0) -> DataFrame:
