@@ -151,7 +151,7 @@ def metric_correlations(wh: Warehouse) -> DataFrame:
 
 
 def score_z(rows: DataFrame, value: str = "imdb_rating", by: Sequence[str] = (),
-            threshold: float = 2.0) -> DataFrame:
+            threshold: float = 2.0, group_attributes: DataFrame | None = None) -> DataFrame:
     """Add `z` (unrounded) and `category` to `rows`, with mean and sample deviation of `value`
     over all rows, or over each group of `by`.
 
@@ -161,14 +161,17 @@ def score_z(rows: DataFrame, value: str = "imdb_rating", by: Sequence[str] = (),
     keys, not by rounding noise). Over all rows the statistics are a scalar subquery: one
     parallel aggregate whose single result every task reads, instead of an empty window
     that would move every row into one task. Per group they are one aggregate row per group
-    joined back on the group key. A deviation that is null or zero gives a null z, which is
-    'normal'.
+    joined back on the group key; `group_attributes` (keyed by `by`, such as a dimension) is
+    joined onto those few statistics rows first, so the rows meet one small table once. A
+    deviation that is null or zero gives a null z, which is 'normal'.
     """
     stats_cols = [F.count(value).alias("n"), exact_sum(value).alias("s"),
                   F.stddev_samp(value).alias("sd")]
     if by:
         stats = rows.groupBy(*by).agg(*[c.alias("_" + name) for c, name in
                                         zip(stats_cols, ("n", "s", "sd"))])
+        if group_attributes is not None:
+            stats = stats.join(group_attributes, list(by))
         joined = rows.join(stats, list(by))
         n, total, sd = F.col("_n"), F.col("_s"), F.col("_sd")
     else:
@@ -182,20 +185,24 @@ def score_z(rows: DataFrame, value: str = "imdb_rating", by: Sequence[str] = (),
 
 
 def rating_outliers(wh: Warehouse, k: int = 15, threshold: float = 2.0) -> DataFrame:
-    """The k rated, typed fact rows with the largest absolute rating z-score, labelled."""
-    pop = _rated(wh.fact_titles).where(F.col("type_sk").isNotNull()).join(wh.dim_type, "type_sk")
-    scored = score_z(pop, threshold=threshold)
+    """The k rated, typed fact rows with the largest absolute rating z-score, labelled.
+
+    Ranking is a distributed top-k over the fact rows; the type names are looked up for the
+    k rows that remain.
+    """
+    pop = _rated(wh.fact_titles).where(F.col("type_sk").isNotNull())
     # rows of one id and title can tie on |z| from both sides of the mean: higher z first
-    top = scored.orderBy(F.abs("z").desc_nulls_last(), F.col("imdb_id").asc_nulls_last(),
-                         F.col("title").asc_nulls_last(), F.col("z").desc_nulls_last()).limit(k)
-    return top.select("title", "type_name", "imdb_rating", F.round("z", 2).alias("z_score"),
-                      "category")
+    order = [F.abs("z").desc_nulls_last(), F.col("imdb_id").asc_nulls_last(),
+             F.col("title").asc_nulls_last(), F.col("z").desc_nulls_last()]
+    top = score_z(pop, threshold=threshold).orderBy(*order).limit(k)
+    return (top.join(wh.dim_type, "type_sk").orderBy(*order)
+            .select("title", "type_name", "imdb_rating", F.round("z", 2).alias("z_score"), "category"))
 
 
 def zscore_within_type(wh: Warehouse, threshold: float = 2.0) -> DataFrame:
     """Every rated, typed fact row with its rating z-score within its own type."""
     pop = _rated(wh.fact_titles).where(F.col("type_sk").isNotNull())
-    scored = score_z(pop, by=["type_sk"], threshold=threshold).join(wh.dim_type, "type_sk")
+    scored = score_z(pop, by=["type_sk"], threshold=threshold, group_attributes=wh.dim_type)
     return scored.select("imdb_id", "title", "type_name", "imdb_rating",
                          F.round("z", 2).alias("z_score"), "category")
 
