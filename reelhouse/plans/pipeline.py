@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from reelhouse.catalogue import CATALOGUE_COLUMNS, WAREHOUSE_TABLES
 from reelhouse.plans import analyses, model, reports
-from reelhouse.plans.clean import clean_titles
+from reelhouse.plans.clean import clean_titles, profile_table
+from reelhouse.sources.csv import load_staging, read_raw_csv, write_clean_csv
 from reelhouse.sources.warehouse import open_warehouse, save_warehouse, table_summary, warehouse_paths
 
 # The eight analyses of the analysis script, in the order it runs them.
@@ -103,3 +104,14 @@ def catalogue_end_to_end(spark: SparkSession, raw: DataFrame, root: str) -> Data
     for c in charts:
         out = out.unionByName(c.select(F.lit("chart").alias("stage"), F.col("table_name").alias("name"), "n_rows"))
     return out
+
+
+def clean_export_files(spark: SparkSession, paths, out: str, multi_line: bool = True) -> DataFrame:
+    """The cleaning job over CSV export files: read them by header name, clean every record,
+    write the staging rows as a headed CSV folder at `out` (replacing earlier output), and
+    print its row and column counts and column types. Returns the staging rows."""
+    staging = clean_titles(read_raw_csv(spark, paths, multi_line=multi_line))
+    write_clean_csv(staging, out)
+    summary, _ = profile_table(load_staging(spark, out, multi_line=multi_line))
+    summary.show(20, truncate=False)
+    return staging
