@@ -186,3 +186,27 @@ def delete_share_by_month(feed: DataFrame) -> DataFrame:
         F.count_if(F.col("action") == "delete").alias("n_deletes"))
     return per.select("month", "n_events", "n_deletes",
                       F.round(F.col("n_deletes") / F.col("n_events"), 4).alias("delete_share")).orderBy("month")
+
+
+def catalogue_as_of(exports: DataFrame, feed: DataFrame, as_of: str) -> DataFrame:
+    """The cleaned catalogue as it stood at `as_of` (an ISO timestamp, UTC): the exports with
+    every change event up to and including that time applied, later events ignored."""
+    import datetime as dt
+
+    instant = dt.datetime.fromisoformat(as_of)
+    if instant.tzinfo is None:
+        instant = instant.replace(tzinfo=dt.timezone.utc)
+    micros = int(instant.timestamp()) * 1_000_000 + instant.microsecond
+    until = F.timestamp_micros(F.lit(micros))
+    return merge_catalogue(exports, feed.where(F.col("changed_at") <= until))
+
+
+def stale_poll_titles(polls: DataFrame, max_age_days: int = 90) -> DataFrame:
+    """Titles whose latest poll is more than `max_age_days` older than the newest poll of
+    all, with that age in whole days: the titles due for a new poll."""
+    latest = polls.groupBy("imdb_id").agg(F.max("polled_at").alias("last_polled_at"),
+                                          F.countDistinct("poll_id").alias("n_polls"))
+    newest = polls.select(F.max("polled_at")).scalar()
+    age = F.floor((F.unix_micros(newest) - F.unix_micros("last_polled_at")) / F.lit(86_400_000_000))
+    return (latest.select("imdb_id", "last_polled_at", age.cast("long").alias("age_days"), "n_polls")
+            .where(F.col("age_days") > max_age_days))

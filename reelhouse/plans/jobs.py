@@ -455,3 +455,17 @@ def rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def delete_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change events and deletes per UTC month of change time."""
     return changes.delete_share_by_month(title_updates(spark, data_dir))
+
+
+# The point in time catalogue_as_of reports: the start of 2026, UTC.
+AS_OF = "2026-01-01 00:00:00"
+
+
+def catalogue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned catalogue as it stood at the start of 2026 (UTC)."""
+    return changes.catalogue_as_of(raw_exports(spark, data_dir), title_updates(spark, data_dir), AS_OF)
+
+
+def stale_poll_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles whose latest poll is over 90 days older than the newest poll."""
+    return changes.stale_poll_titles(rating_polls(spark, data_dir))
