@@ -76,3 +76,22 @@ def test_cleaning_ignores_column_order_and_extra_columns(spark, sf0001):
     shuffled = raw.select(*reversed(raw.columns), F.lit("extra").alias("unused"))
     assert rows_of(clean_titles(raw).collect()) == rows_of(clean_titles(shuffled).collect())
     assert clean_titles(shuffled).count() == raw.count()
+
+
+def test_counting_laws(spark, sf001):
+    wh = jobs.stored_warehouse(spark, sf001)
+    fact = wh.fact_titles
+    # genre pairs: a row with k distinct tokens adds k(k-1)/2 pairs
+    k = F.size(F.array_distinct(F.transform(F.split("genre", ","), lambda t: F.trim(t))))
+    want_pairs = wh.staging.where("genre IS NOT NULL").select(F.sum(k * (k - 1) / 2)).first()[0]
+    assert analyses.genre_pair_counts(wh.staging).agg(F.sum("n_rows")).first()[0] == want_pairs
+    # additions per month and per quarter sum to the fact rows with the needed keys
+    with_time = fact.where("time_sk IS NOT NULL").count()
+    assert analyses.additions_by_month(wh).agg(F.sum("n_added")).first()[0] == with_time
+    both = fact.where("time_sk IS NOT NULL AND type_sk IS NOT NULL").count()
+    assert analyses.additions_by_quarter(wh).agg(F.sum("n_added")).first()[0] == both
+    # one-year buckets add up to their decade
+    years = analyses.ratings_by_release_year(wh).groupBy(
+        (F.floor(F.col("release_year") / 10) * 10).cast("int").alias("decade")).agg(F.sum("n_titles").alias("n"))
+    decades = analyses.ratings_by_decade(wh).select("decade", F.col("n_titles").alias("n"))
+    assert rows_of(years.collect()) == rows_of(decades.collect())
