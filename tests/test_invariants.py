@@ -95,3 +95,16 @@ def test_counting_laws(spark, sf001):
         (F.floor(F.col("release_year") / 10) * 10).cast("int").alias("decade")).agg(F.sum("n_titles").alias("n"))
     decades = analyses.ratings_by_decade(wh).select("decade", F.col("n_titles").alias("n"))
     assert rows_of(years.collect()) == rows_of(decades.collect())
+
+
+def test_coverage_parts_add_up_and_rebuild_is_stable(spark, sf0001):
+    for r in jobs.fact_key_coverage(spark, sf0001).collect():
+        assert r["n_keyed"] + r["n_missing"] + r["n_unparsed"] == r["n_rows"], r["dimension"]
+    first = jobs.build_warehouse(spark, sf0001).collect()
+    dims_first = {n: rows_of(getattr(jobs.stored_warehouse(spark, sf0001), n).collect())
+                  for n in ("dim_type", "dim_time", "dim_country", "dim_genre", "fact_titles")}
+    second = jobs.build_warehouse(spark, sf0001).collect()
+    dims_second = {n: rows_of(getattr(jobs.stored_warehouse(spark, sf0001), n).collect())
+                   for n in ("dim_type", "dim_time", "dim_country", "dim_genre", "fact_titles")}
+    assert rows_of(first) == rows_of(second)
+    assert dims_first == dims_second
