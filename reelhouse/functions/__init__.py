@@ -9,10 +9,19 @@ from reelhouse.functions.parse import (
     parse_score,
     parse_start_year,
 )
-from reelhouse.functions.stats import band, guarded_corr, rounded_mean, shorten
+from reelhouse.functions.stats import (
+    band,
+    exact_sum,
+    guarded_corr,
+    rounded_mean,
+    rounded_ratio,
+    shorten,
+    z_category,
+)
 
 __all__ = [
     "MISSING_MARKERS", "normalize_missing", "null_if_marker", "parse_added_date",
     "parse_grouped_number", "parse_release_date", "parse_runtime", "parse_score",
-    "parse_start_year", "band", "guarded_corr", "rounded_mean", "shorten",
+    "parse_start_year", "band", "exact_sum", "guarded_corr", "rounded_mean", "rounded_ratio",
+    "shorten", "z_category",
 ]
