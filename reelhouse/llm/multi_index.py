@@ -26,7 +26,7 @@ def codebook(points: np.ndarray, size: int) -> np.ndarray:
     """Centroids of `points` by k-means, `size` or as many as there are points."""
     size = min(size, len(points))
     centroids = points[np.random.default_rng(0).choice(len(points), size, replace=False)]
-    for _ in range(PASSES):
+    for _ in range(PASSES if size else 0):
         nearest = quantise(points, centroids)
         count = np.bincount(nearest, minlength=size)[:, None]
         total = np.zeros_like(centroids)
@@ -84,7 +84,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, key: str
     for row in rows.groupBy(cell("vector").alias("cell")).count().collect():  # one row per cell
         filled[row["cell"]] = row["count"]
     enough = max(share * filled.sum(), k + 1)
-    grid = filled.reshape(len(books[0]), -1)
+    grid = filled.reshape(len(books[0]), len(books[1]))
 
     @F.pandas_udf("binary")
     def probes(batch: pd.Series) -> pd.Series:
