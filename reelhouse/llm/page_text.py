@@ -7,6 +7,7 @@ it is kept together with those of its siblings that score well too.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -127,6 +128,9 @@ def main_text(html: str | None) -> str:
     """The article's blocks in page order, one per line; empty if the page has no text."""
     if not html:
         return ""
+    end = html.rfind("<")
+    if end > html.rfind(">") and re.match("[a-zA-Z/!?]", html[end + 1:end + 2]):
+        html = html[:end]  # the page breaks off inside a tag
     page = _Page()
     page.feed(html)
     page.close()
