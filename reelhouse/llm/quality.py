@@ -60,7 +60,7 @@ def _sigmoid(x: float) -> float:
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-                  label: str = "quality", rows: int = 20_000) -> np.ndarray:
+                  label: str = "quality", rows: int = 10_000) -> np.ndarray:
     """Learn weights from at most `rows` labelled documents, those whose keys hash lowest.
 
     One task learns, so `rows` bounds its input. Null labels and keys take no part."""
