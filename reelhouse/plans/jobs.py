@@ -40,8 +40,6 @@ from reelhouse.sources.warehouse import (
     open_warehouse,
     save_warehouse,
     source_signature,
-    table_summary,
-    warehouse_paths,
 )
 
 
@@ -81,11 +79,11 @@ def stored_warehouse(spark: SparkSession, data_dir: str) -> model.Warehouse:
     was built from other files (or by another library version)."""
     root = warehouse_root(spark, data_dir)
     signature = exports_signature(spark, data_dir)
-    _, slots, source = latest_commit(spark, root)
-    if not (all(name in slots for name in WAREHOUSE_TABLES) and source == signature):
+    _, folders, source = latest_commit(spark, root)
+    if not (all(name in folders for name in WAREHOUSE_TABLES) and source == signature):
         pipeline.build_and_store(spark, staging_from_exports(spark, data_dir), root, signature)
-        _, slots, _ = latest_commit(spark, root)
-    return model.Warehouse.from_tables(open_warehouse(spark, root, register_views=False, slots=slots))
+        _, folders, _ = latest_commit(spark, root)
+    return model.Warehouse.from_tables(open_warehouse(spark, root, register_views=False, folders=folders))
 
 
 # -- cleaning -------------------------------------------------------------------------------
@@ -371,10 +369,7 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the seven tables built from the exports, replacing earlier versions together."""
-    wh = model_from_exports(spark, data_dir)
-    root = warehouse_root(spark, data_dir)
-    save_warehouse(wh.tables(), root, exports_signature(spark, data_dir))
-    return table_summary(open_warehouse(spark, root, register_views=False), WAREHOUSE_TABLES)
+    return build_warehouse(spark, data_dir)
 
 
 def open_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,17 +382,17 @@ def open_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write staging as a headed CSV folder (replacing earlier output) and read it back."""
-    path = warehouse_root(spark, data_dir) + "_csv/clean_titles"
+    path = warehouse_root(spark, data_dir) + "_csv/written"
     csv.write_clean_csv(staging_from_exports(spark, data_dir), path)
     return csv.load_staging(spark, path)
 
 
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the cleaned CSV folder into typed staging and store it once as a table."""
-    path = warehouse_root(spark, data_dir) + "_csv/clean_titles"
+    path = warehouse_root(spark, data_dir) + "_csv/loaded"
     csv.write_clean_csv(staging_from_exports(spark, data_dir), path)
     staging = csv.load_staging(spark, path)
-    paths = save_warehouse({"staging": staging}, warehouse_root(spark, data_dir) + "_csv")
+    paths = save_warehouse({"staging": staging}, warehouse_root(spark, data_dir) + "_loaded")
     return spark.read.parquet(paths["staging"])
 
 
@@ -409,7 +404,7 @@ def clean_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     back from the CSV text here (write_clean_csv and load_staging cover the round trip).
     """
     staging = staging_from_exports(spark, data_dir)
-    csv.write_clean_csv(staging, warehouse_root(spark, data_dir) + "_csv/clean_titles")
+    csv.write_clean_csv(staging, warehouse_root(spark, data_dir) + "_csv/cleaned")
     summary, preview = clean_plan.profile_table(staging)
     summary.show(20, truncate=False)
     preview.show(truncate=40)
@@ -431,14 +426,14 @@ def run_warehouse_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_tables_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rating chart tables built from the stored warehouse; returns their sizes."""
     stored_warehouse(spark, data_dir)
-    return pipeline.store_chart_tables(spark, warehouse_root(spark, data_dir),
+    return pipeline.store_chart_tables(spark, warehouse_root(spark, data_dir), "ratings",
                                        pipeline.rating_chart_tables)
 
 
 def chart_tables_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the correlation and z-score chart tables; returns their sizes."""
     stored_warehouse(spark, data_dir)
-    return pipeline.store_chart_tables(spark, warehouse_root(spark, data_dir),
+    return pipeline.store_chart_tables(spark, warehouse_root(spark, data_dir), "outliers",
                                        pipeline.outlier_chart_tables)
 
 

@@ -8,6 +8,7 @@ because a dimension's size follows its vocabulary, not the fact's.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -101,16 +102,22 @@ class Warehouse:
         return cls(**{name: tables[name] for name in WAREHOUSE_TABLES})
 
 
-def build_model(staging: DataFrame) -> Warehouse:
-    """All seven tables from one staging table, dimensions before bridge and fact."""
-    types, times, countries, genres = (dim_type(staging), dim_time(staging),
-                                       dim_country(staging), dim_genre(staging))
+def build_model(staging: DataFrame,
+                keep: Callable[[str, DataFrame], DataFrame] = lambda name, table: table) -> Warehouse:
+    """All seven tables from one staging table, dimensions before bridge and fact.
+
+    `keep(name, table)` may store a table and return the stored rows. The bridge and the fact then join
+    stored dimensions, whose small size the planner knows, so no fact row is shuffled for them.
+    """
+    staging = keep("staging", staging)
+    types, times = keep("dim_type", dim_type(staging)), keep("dim_time", dim_time(staging))
+    countries, genres = keep("dim_country", dim_country(staging)), keep("dim_genre", dim_genre(staging))
     return Warehouse(
         staging=staging,
         dim_type=types,
         dim_time=times,
         dim_country=countries,
         dim_genre=genres,
-        bridge_title_genre=bridge_title_genre(staging, genres),
-        fact_titles=fact_titles(staging, types, times, countries),
+        bridge_title_genre=keep("bridge_title_genre", bridge_title_genre(staging, genres)),
+        fact_titles=keep("fact_titles", fact_titles(staging, types, times, countries)),
     )

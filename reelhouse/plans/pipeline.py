@@ -11,7 +11,14 @@ from reelhouse.catalogue import CATALOGUE_COLUMNS, WAREHOUSE_TABLES
 from reelhouse.plans import analyses, model, reports
 from reelhouse.plans.clean import clean_titles, profile_table
 from reelhouse.sources.csv import load_staging, read_raw_csv, write_clean_csv
-from reelhouse.sources.warehouse import open_warehouse, save_warehouse, table_summary, warehouse_paths
+from reelhouse.sources.warehouse import (
+    commit,
+    new_version,
+    open_warehouse,
+    save_warehouse,
+    table_summary,
+    write_table,
+)
 
 # The eight analyses of the analysis script, in the order it runs them.
 ANALYSES: tuple[tuple[str, Callable[[model.Warehouse], DataFrame]], ...] = (
@@ -67,28 +74,24 @@ def outlier_chart_tables(wh: model.Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def store_chart_tables(spark: SparkSession, root: str, build) -> DataFrame:
+def store_chart_tables(spark: SparkSession, root: str, name: str,
+                       build: Callable[[model.Warehouse], dict[str, DataFrame]]) -> DataFrame:
     """Build chart tables from the stored warehouse at `root`, store them beside it under
-    `<root>_charts`, and return (table_name, n_rows, n_columns) read back."""
-    wh = model.Warehouse.from_tables(open_warehouse(spark, root))
-    tables = build(wh)
-    save_warehouse(tables, root + "_charts")
-    stored = {name: spark.read.parquet(path)
-              for name, path in warehouse_paths(spark, root + "_charts").items() if name in tables}
-    return table_summary(stored, tuple(tables))
+    `<root>_charts_<name>`, and return (table_name, n_rows, n_columns) read back."""
+    tables = build(model.Warehouse.from_tables(open_warehouse(spark, root, register_views=False)))
+    paths = save_warehouse(tables, f"{root}_charts_{name}")
+    return table_summary({table: spark.read.parquet(paths[table]) for table in tables}, tuple(tables))
 
 
 def build_and_store(spark: SparkSession, staging: DataFrame, root: str,
                     source: str | None = None) -> DataFrame:
-    """Store staging once, build the other six tables from the stored copy, and commit them;
-    returns (table_name, n_rows, n_columns) of the stored tables. `source` is recorded with
-    the final commit, which makes the seven tables current together."""
-    save_warehouse({"staging": staging}, root)
-    stored_staging = spark.read.parquet(warehouse_paths(spark, root)["staging"])
-    built = model.build_model(stored_staging).tables()
-    built.pop("staging")
-    save_warehouse(built, root, source)
-    return table_summary(open_warehouse(spark, root, register_views=False), WAREHOUSE_TABLES)
+    """Store staging, then the dimensions built from it, then bridge and fact, and make the seven
+    tables current in one commit, with which `source` is recorded. A run that stops earlier leaves
+    the previous seven. Returns (table_name, n_rows, n_columns) of the stored tables."""
+    version = new_version()
+    built = model.build_model(staging, lambda name, table: write_table(table, root, f"{version}/{name}"))
+    commit(spark, root, {name: f"{version}/{name}" for name in WAREHOUSE_TABLES}, source)
+    return table_summary(built.tables(), WAREHOUSE_TABLES)
 
 
 def catalogue_end_to_end(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
@@ -97,8 +100,8 @@ def catalogue_end_to_end(spark: SparkSession, raw: DataFrame, root: str) -> Data
     built = build_and_store(spark, clean_titles(raw.select(*[c for c in CATALOGUE_COLUMNS if c in raw.columns])), root)
     results = run_warehouse_analyses(spark, root)
     analysis_counts = results.groupBy("step", "name").agg(F.count(F.lit(1)).alias("n_rows"))
-    charts = [store_chart_tables(spark, root, rating_chart_tables),
-              store_chart_tables(spark, root, outlier_chart_tables)]
+    charts = [store_chart_tables(spark, root, "ratings", rating_chart_tables),
+              store_chart_tables(spark, root, "outliers", outlier_chart_tables)]
     out = built.select(F.lit("warehouse").alias("stage"), F.col("table_name").alias("name"), "n_rows")
     out = out.unionByName(analysis_counts.select(F.lit("analysis").alias("stage"), "name", "n_rows"))
     for c in charts:

@@ -1,44 +1,68 @@
 """A folder of named Parquet tables that is replaced as a whole.
 
-Each table has two slots, `<root>/<table>/a` and `<root>/<table>/b`. A save writes every
-table it is given into the slot the current version does not use (overwriting what an
-older version left there) and then appends one commit record naming, for every table, the
-slot that now holds it. Readers open the tables the latest commit names, so:
-
-* a save never overwrites a table that the current version reads;
-* a run that stops before its commit leaves the previous tables readable and current;
-* rerunning the save completes the refresh, and a rerun with the same input gives the
-  same tables.
-
-The commit log is an append-only folder of one-line JSON files written by Spark itself,
-so the store works on any file system Spark can write to.
+Every save writes its tables to a new folder, `<root>/versions/<id>/<table>`, which nothing ever
+writes to again. Once all are complete, one commit record names the folder of every table. Readers
+open the tables that the latest commit names, so:
+
+* a result that reads an older version stays readable while newer ones are saved;
+* a run that stops before its commit leaves the previous tables current;
+* jobs may save at the same time; each commit is whole, and the last one is current.
+
+Commits are one-line JSON files written by Spark itself, each in a folder of its own, so the store
+works on any file system that Spark can write to. Old versions stay until the folder's owner deletes
+them.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 COMMITS = "_commits"
 
 
-_COMMIT_SCHEMA = "generation long, slots string, source string"
+_COMMIT_SCHEMA = "generation long, id string, tables string, source string"
 
 
 def latest_commit(spark: SparkSession, root: str) -> tuple[int, dict[str, str], str | None]:
-    """(generation, table → slot, recorded source) of the latest commit; (0, {}, None) if none."""
+    """(generation, table → folder under `root`, recorded source) of the latest commit; (0, {}, None)
+    if there is none."""
     try:
-        log = spark.read.schema(_COMMIT_SCHEMA).json(f"{root}/{COMMITS}")
-        row = log.orderBy(F.col("generation").desc()).limit(1).collect()
-    except AnalysisException:
-        return 0, {}, None
-    if not row:
+        log = spark.read.schema(_COMMIT_SCHEMA).json(f"{root}/{COMMITS}/*")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return 0, {}, None
-    return row[0]["generation"], json.loads(row[0]["slots"]), row[0]["source"]
+    row = log.agg(F.max(F.struct("generation", "id", "tables", "source"))).first()[0]
+    return (row["generation"], json.loads(row["tables"]), row["source"]) if row else (0, {}, None)
+
+
+def new_version() -> str:
+    """A folder under the warehouse's root that no other save uses."""
+    return f"versions/{uuid.uuid4().hex}"
+
+
+def write_table(df: DataFrame, root: str, folder: str) -> DataFrame:
+    """Write `df` to the new `folder` under `root` and return the stored rows."""
+    df.write.parquet(f"{root}/{folder}")
+    return df.sparkSession.read.parquet(f"{root}/{folder}")
+
+
+def commit(spark: SparkSession, root: str, tables: Mapping[str, str], source: str | None = None) -> dict[str, str]:
+    """Make complete tables (name → folder under `root`) current together; others keep their version.
+
+    Returns the name → path map of the new version."""
+    generation, current, _ = latest_commit(spark, root)
+    current = {**current, **tables}
+    own = uuid.uuid4().hex
+    record = (generation + 1, own, json.dumps(current, sort_keys=True), source)
+    spark.createDataFrame([record], _COMMIT_SCHEMA).coalesce(1).write.json(f"{root}/{COMMITS}/{own}")
+    return {name: f"{root}/{folder}" for name, folder in current.items()}
 
 
 def source_signature(spark: SparkSession, paths: list[str], salt: str = "") -> str:
@@ -62,38 +86,29 @@ def save_warehouse(tables: Mapping[str, DataFrame], root: str, source: str | Non
     """
     if not tables:
         raise ValueError("nothing to save")
-    spark = next(iter(tables.values())).sparkSession
-    generation, slots, _ = latest_commit(spark, root)
-    new_slots = dict(slots)
+    version = new_version()
     for name, df in tables.items():
-        slot = "b" if slots.get(name) == "a" else "a"
-        df.write.mode("overwrite").parquet(f"{root}/{name}/{slot}")
-        new_slots[name] = slot
-    record = spark.createDataFrame([(generation + 1, json.dumps(new_slots, sort_keys=True), source)],
-                                   _COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("append").json(f"{root}/{COMMITS}")
-    return {name: f"{root}/{name}/{slot}" for name, slot in new_slots.items()}
+        write_table(df, root, f"{version}/{name}")
+    spark = next(iter(tables.values())).sparkSession
+    return commit(spark, root, {name: f"{version}/{name}" for name in tables}, source)
 
 
 def warehouse_paths(spark: SparkSession, root: str) -> dict[str, str]:
     """Name → path of every table in the latest committed version (empty if none)."""
-    _, slots, _ = latest_commit(spark, root)
-    return {name: f"{root}/{name}/{slot}" for name, slot in slots.items()}
+    return {name: f"{root}/{folder}" for name, folder in latest_commit(spark, root)[1].items()}
 
 
 def open_warehouse(spark: SparkSession, root: str, register_views: bool = True,
-                   slots: dict[str, str] | None = None) -> dict[str, DataFrame]:
+                   folders: dict[str, str] | None = None) -> dict[str, DataFrame]:
     """Reopen the stored tables by name; optionally register each as a temp view for SQL.
 
-    `slots` (from `latest_commit`) saves reading the commit log again.
+    `folders` (from `latest_commit`) opens that version without reading the log again.
     """
-    if slots is None:
-        paths = warehouse_paths(spark, root)
-    else:
-        paths = {name: f"{root}/{name}/{slot}" for name, slot in slots.items()}
-    if not paths:
+    if folders is None:
+        folders = latest_commit(spark, root)[1]
+    if not folders:
         raise FileNotFoundError(f"no committed warehouse under {root}")
-    tables = {name: spark.read.parquet(path) for name, path in paths.items()}
+    tables = {name: spark.read.parquet(f"{root}/{folder}") for name, folder in folders.items()}
     if register_views:
         for name, df in tables.items():
             df.createOrReplaceTempView(name)

@@ -27,7 +27,9 @@ def test_analysis_script_returns_every_analysis(spark, sf0001):
 def test_chart_tables_are_stored_as_built(spark, sf0001):
     sizes = {r["table_name"]: r["n_rows"] for r in jobs.chart_tables_ratings(spark, sf0001).collect()}
     sizes.update({r["table_name"]: r["n_rows"] for r in jobs.chart_tables_outliers(spark, sf0001).collect()})
-    stored = open_warehouse(spark, warehouse_root(spark, sf0001) + "_charts", register_views=False)
+    stored = {}
+    for name in ("ratings", "outliers"):
+        stored |= open_warehouse(spark, f"{warehouse_root(spark, sf0001)}_charts_{name}", register_views=False)
     wh = jobs.stored_warehouse(spark, sf0001)
     expected = {
         "chart_genres": analyses.top_genres(wh),
