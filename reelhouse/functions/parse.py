@@ -25,7 +25,7 @@ def _col(c: Column | str) -> Column:
 
 def parse_runtime(c: Column | str) -> Column:
     """Minutes from runtime text: the first run of ASCII digits ('1 h 37 min' gives 1)."""
-    return F.regexp_substr(_col(c), F.lit("[0-9]+")).cast("double")
+    return _number(F.regexp_substr(_col(c), F.lit("[0-9]+")))
 
 
 def parse_start_year(c: Column | str) -> Column:
@@ -47,11 +47,15 @@ def parse_release_date(c: Column | str) -> Column:
 
 def parse_score(c: Column | str) -> Column:
     """A score text as a number ('7', '7.0', '70.0'); NaN, infinity and other text give null."""
-    c = _col(c)
-    return F.when(c.rlike(DECIMAL_PATTERN), c.cast("double"))
+    return _number(_col(c))
+
+
+def _number(text: Column) -> Column:
+    """A decimal number, null for other text and for numbers too large for a double."""
+    value = F.when(text.rlike(DECIMAL_PATTERN), text.cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def parse_grouped_number(c: Column | str) -> Column:
     """A count with thousands separators: every comma removed, then read as a decimal number."""
-    digits = F.replace(_col(c), F.lit(","), F.lit(""))
-    return F.when(digits.rlike(DECIMAL_PATTERN), digits.cast("double"))
+    return _number(F.replace(_col(c), F.lit(","), F.lit("")))

@@ -18,8 +18,21 @@ def _col(c: Column | str) -> Column:
 
 
 def exact_sum(c: Column | str) -> Column:
-    """Sum of the non-null values as a decimal: the same whatever order partial sums meet in."""
-    return F.sum(_col(c).cast(EXACT_TYPE))
+    """Sum of the non-null values as a decimal: the same whatever order partial sums meet in.
+
+    Values of over 20 digits are beyond any real metric and count as missing."""
+    return F.sum(exact(c))
+
+
+def exact(c: Column | str) -> Column:
+    """The value as a decimal, null if it doesn't fit."""
+    return _col(c).try_cast(EXACT_TYPE)
+
+
+def varies(c: Column | str) -> Column:
+    """Whether an aggregate's non-null values differ. A deviation computed from equal values can miss
+    zero by a rounding error, so it can't tell."""
+    return F.min(_col(c)) < F.max(_col(c))
 
 
 def rounded_ratio(total: Column | str, count: Column | str, digits: int) -> Column:
@@ -34,7 +47,7 @@ def rounded_ratio(total: Column | str, count: Column | str, digits: int) -> Colu
 
 def rounded_mean(c: Column | str, digits: int) -> Column:
     """Mean of the non-null values, rounded half away from zero; null when there is none."""
-    return rounded_ratio(exact_sum(c), F.count(_col(c)), digits)
+    return rounded_ratio(exact_sum(c), F.count(exact(c)), digits)
 
 
 def guarded_corr(x: Column | str, y: Column | str) -> Column:
@@ -47,7 +60,8 @@ def guarded_corr(x: Column | str, y: Column | str) -> Column:
     x, y = _col(x), _col(y)
     both = x.isNotNull() & y.isNotNull()
     xs, ys = F.when(both, x), F.when(both, y)
-    return F.try_divide(F.covar_samp(xs, ys), F.stddev_samp(xs) * F.stddev_samp(ys))
+    return F.when(varies(xs) & varies(ys),
+                  F.try_divide(F.covar_samp(xs, ys), F.stddev_samp(xs) * F.stddev_samp(ys)))
 
 
 # Rating bands: inclusive lower edges 5.0, 6.5 and 8.0, labels from lowest to highest band.
@@ -73,8 +87,12 @@ def shorten(c: Column | str, width: int = 20, ellipsis: str = "…") -> Column:
     return F.when(F.length(c) > width, F.concat(F.substring(c, 1, width), F.lit(ellipsis))).otherwise(c)
 
 
-def z_category(z: Column | str, threshold: float = 2.0, high: str = "high", low: str = "low",
-               normal: str = "normal") -> Column:
+# Labels of scores above a threshold, below its negative, and between the two.
+Z_LABELS = ("high", "low", "normal")
+
+
+def z_category(z: Column | str, threshold: float = 2.0, high: str = Z_LABELS[0], low: str = Z_LABELS[1],
+               normal: str = Z_LABELS[2]) -> Column:
     """'high' above +threshold, 'low' below -threshold, otherwise (null included) 'normal'."""
     z = _col(z)
     return F.when(z > threshold, F.lit(high)).when(z < -threshold, F.lit(low)).otherwise(F.lit(normal))

@@ -19,11 +19,13 @@ from reelhouse.functions.stats import (
     EXACT_TYPE,
     RATING_BAND_EDGES,
     RATING_BAND_LABELS,
+    Z_LABELS,
     band,
     exact_sum,
     guarded_corr,
     rounded_mean,
     rounded_ratio,
+    varies,
     z_category,
 )
 from reelhouse.operators.tokens import split_tokens
@@ -151,7 +153,8 @@ def metric_correlations(wh: Warehouse) -> DataFrame:
 
 
 def score_z(rows: DataFrame, value: str = "imdb_rating", by: Sequence[str] = (),
-            threshold: float = 2.0, group_attributes: DataFrame | None = None) -> DataFrame:
+            threshold: float = 2.0, group_attributes: DataFrame | None = None,
+            labels: Sequence[str] = Z_LABELS) -> DataFrame:
     """Add `z` (unrounded) and `category` to `rows`, with mean and sample deviation of `value`
     over all rows, or over each group of `by`.
 
@@ -163,10 +166,11 @@ def score_z(rows: DataFrame, value: str = "imdb_rating", by: Sequence[str] = (),
     that would move every row into one task. Per group they are one aggregate row per group
     joined back on the group key; `group_attributes` (keyed by `by`, such as a dimension) is
     joined onto those few statistics rows first, so the rows meet one small table once. A
-    deviation that is null or zero gives a null z, which is 'normal'.
+    group of equal values, or of one, gives a null z, which is 'normal'. `labels` name the categories
+    above the threshold, below its negative and between them.
     """
     stats_cols = [F.count(value).alias("n"), exact_sum(value).alias("s"),
-                  F.stddev_samp(value).alias("sd")]
+                  F.when(varies(value), F.stddev_samp(value)).alias("sd")]
     if by:
         stats = rows.groupBy(*by).agg(*[c.alias("_" + name) for c, name in
                                         zip(stats_cols, ("n", "s", "sd"))])
@@ -180,11 +184,12 @@ def score_z(rows: DataFrame, value: str = "imdb_rating", by: Sequence[str] = (),
         n, total, sd = stats["n"], stats["s"], stats["sd"]
     numerator = F.col(value).cast(EXACT_TYPE) * n - total
     z = F.try_divide(numerator.cast("double"), n.cast("double") * sd)
-    return (joined.withColumn("z", z).withColumn("category", z_category("z", threshold))
+    return (joined.withColumn("z", z).withColumn("category", z_category("z", threshold, *labels))
             .drop("_n", "_s", "_sd"))
 
 
-def rating_outliers(wh: Warehouse, k: int = 15, threshold: float = 2.0) -> DataFrame:
+def rating_outliers(wh: Warehouse, k: int = 15, threshold: float = 2.0,
+                    labels: Sequence[str] = Z_LABELS) -> DataFrame:
     """The k rated, typed fact rows with the largest absolute rating z-score, labelled.
 
     Ranking is a distributed top-k over the fact rows; the type names are looked up for the
@@ -194,7 +199,7 @@ def rating_outliers(wh: Warehouse, k: int = 15, threshold: float = 2.0) -> DataF
     # rows of one id and title can tie on |z| from both sides of the mean: higher z first
     order = [F.abs("z").desc_nulls_last(), F.col("imdb_id").asc_nulls_last(),
              F.col("title").asc_nulls_last(), F.col("z").desc_nulls_last()]
-    top = score_z(pop, threshold=threshold).orderBy(*order).limit(k)
+    top = score_z(pop, threshold=threshold, labels=labels).orderBy(*order).limit(k)
     return (top.join(wh.dim_type, "type_sk").orderBy(*order)
             .select("title", "type_name", "imdb_rating", F.round("z", 2).alias("z_score"), "category"))
 
@@ -251,9 +256,9 @@ def approx_distinct_titles_by_country(wh: Warehouse, rsd: float = 0.01) -> DataF
 
 
 def closest_rank_quantiles(rows: DataFrame, by: Sequence[str], value: str,
-                           probs: Sequence[float]) -> DataFrame:
+                           probs: Sequence[float], within: float = 0.01) -> DataFrame:
     """Per group: (by..., n, q0, q1, ...), each q the observed value whose share of the group
-    at or below it is closest to its target share (ties to the smaller value).
+    at or below it reaches its target share less `within`: the smallest such value.
 
     Rows are counted per group and distinct value first; the running shares are then taken
     over distinct values, not over rows.
@@ -263,14 +268,14 @@ def closest_rank_quantiles(rows: DataFrame, by: Sequence[str], value: str,
     w_run = w_all.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     shares = (counts.withColumn("_n", F.sum("_c").over(w_all))
               .withColumn("_le", F.sum("_c").over(w_run) / F.col("_n")))
-    picks = [F.min_by(value, F.struct(F.abs(F.col("_le") - F.lit(p)), F.col(value))).alias(f"q{i}")
+    picks = [F.min(F.when(F.col("_le") >= p - within, F.col(value))).alias(f"q{i}")
              for i, p in enumerate(probs)]
     return shares.groupBy(*by).agg(F.first("_n").alias("n"), *picks)
 
 
 def approx_rating_quantiles_by_type(wh: Warehouse) -> DataFrame:
-    """Quartiles and median of ratings per type, each an observed rating whose share of the
-    type at or below it is as close as possible to 0.25, 0.5 or 0.75."""
+    """Quartiles and median of ratings per type, each the smallest observed rating whose
+    share of the type at or below it is at most 0.01 short of 0.25, 0.5 or 0.75."""
     rows = _rated(wh.fact_titles).where(F.col("type_sk").isNotNull())
     q = closest_rank_quantiles(rows, ["type_sk"], "imdb_rating", [0.25, 0.5, 0.75])
     return q.join(wh.dim_type, "type_sk").select(
@@ -313,7 +318,7 @@ def rating_metascore_fit(wh: Warehouse) -> DataFrame:
     """Least-squares line imdb_rating = intercept + slope * metascore, with r squared."""
     pop = wh.fact_titles.where(F.col("imdb_rating").isNotNull() & F.col("metascore").isNotNull())
     stats = pop.agg(F.covar_samp("metascore", "imdb_rating").alias("_cov"),
-                    F.var_samp("metascore").alias("_var"),
+                    F.when(varies("metascore"), F.var_samp("metascore")).alias("_var"),
                     F.avg("metascore").alias("_mx"), F.avg("imdb_rating").alias("_my"),
                     guarded_corr("metascore", "imdb_rating").alias("_r"),
                     F.count(F.lit(1)).alias("n_rows"))

@@ -207,6 +207,8 @@ def stale_poll_titles(polls: DataFrame, max_age_days: int = 90) -> DataFrame:
     latest = polls.groupBy("imdb_id").agg(F.max("polled_at").alias("last_polled_at"),
                                           F.countDistinct("poll_id").alias("n_polls"))
     newest = polls.select(F.max("polled_at")).scalar()
-    age = F.floor((F.unix_micros(newest) - F.unix_micros("last_polled_at")) / F.lit(86_400_000_000))
-    return (latest.select("imdb_id", "last_polled_at", age.cast("long").alias("age_days"), "n_polls")
-            .where(F.col("age_days") > max_age_days))
+    day = 86_400_000_000
+    age = F.unix_micros(newest) - F.unix_micros("last_polled_at")
+    return (latest.where(age > max_age_days * day)
+            .select("imdb_id", "last_polled_at", F.floor(age / F.lit(day)).cast("long").alias("age_days"),
+                    "n_polls"))

@@ -86,70 +86,33 @@ def additions_of(titles: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_added")))
 
 
-_GROUP_STATE = ("changed_us long, update_id long, counted boolean, "
-                "year long, quarter long, type_name string")
-_TRANSITIONS = "year long, quarter long, type_name string, delta long"
-_ADDITIONS_SCHEMA = "year long, quarter long, type_name string, delta long"
+_GROUP_SCHEMA = ("imdb_id string, w struct<changed_at: timestamp, update_id: long, counted: boolean, "
+                 "year: long, quarter: long, type_name: string>")
 
 
 def stream_additions_by_quarter(spark: SparkSession, source: str, state_dir: str,
                                 max_files_per_trigger: int | None = 1) -> DataFrame:
     """Live count of current titles per add year, quarter and type from the change feed.
 
-    Each title's winning event (latest changed_at, then update_id) is kept in the state
-    store by a keyed stateful operator. When a newer event arrives, however late, the title
-    leaves its old group (-1) and joins its new one (+1); a delete, a missing type or an
-    unparseable add date joins no group. Every micro-batch writes its net change per group,
-    so the counts are the sum of the changes written so far.
+    The state holds each title's winning event (latest changed_at, then update_id), reduced to the
+    group it counts in. Every micro-batch writes the titles it changed; the counts fold the latest
+    entry of each. A delete, a missing type or an unparseable add date counts in no group.
     """
-    # Defined here so that it is shipped to Python workers by value and needs nothing from
-    # this package there.
-    def title_transitions(key, batches, state):
-        """Keep a title's winning event in state; emit -1 for the group it leaves and +1 for
-        the group it joins when newer events move it."""
-        import numpy as np
-        import pandas as pd
-
-        previous = state.get if state.exists else None
-        best = previous
-        for pdf in batches:
-            changed, ids = pdf["changed_us"].to_numpy(), pdf["update_id"].to_numpy()
-            i = int(np.lexsort((ids, changed))[-1])
-            if best is None or (int(changed[i]), int(ids[i])) > (best[0], best[1]):
-                row = pdf.iloc[i]
-                best = (int(changed[i]), int(ids[i]), bool(row["counted"]),
-                        None if pd.isna(row["year"]) else int(row["year"]),
-                        None if pd.isna(row["quarter"]) else int(row["quarter"]),
-                        None if pd.isna(row["type_name"]) else str(row["type_name"]))
-        if best is previous:
-            return
-        state.update(best)
-        old = previous[2:] if previous is not None and previous[2] else None
-        new = best[2:] if best[2] else None
-        if old != new:
-            out = ([(*old[1:], -1)] if old else []) + ([(*new[1:], 1)] if new else [])
-            yield pd.DataFrame(out, columns=["year", "quarter", "type_name", "delta"])
-
     feed = folder_stream(spark, source, UPDATE_SCHEMA, max_files_per_trigger)
     added = parse_added_date(null_if_marker("added_at"))
     typed = null_if_marker("type")
-    events = feed.where(F.col("imdb_id").isNotNull()).select(
-        "imdb_id", F.unix_micros("changed_at").alias("changed_us"), "update_id",
+    winner = F.struct(
+        "changed_at", "update_id",
         ((F.col("action") == "upsert") & typed.isNotNull() & added.isNotNull()).alias("counted"),
         F.year(added).cast("long").alias("year"), F.quarter(added).cast("long").alias("quarter"),
         typed.alias("type_name"))
-    transitions = events.groupBy("imdb_id").applyInPandasWithState(
-        title_transitions, _TRANSITIONS, _GROUP_STATE, "append", "NoTimeout")
-
-    def net_change(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("year", "quarter", "type_name").agg(F.sum("delta").alias("delta"))
-
+    winners = feed.where(F.col("imdb_id").isNotNull()).groupBy("imdb_id").agg(F.max(winner).alias("w"))
     changelog = f"{state_dir}/additions"
-    writer = transitions.writeStream.outputMode("append").foreachBatch(batch_writer(changelog, net_change))
+    writer = winners.writeStream.outputMode("update").foreachBatch(batch_writer(changelog))
     run_available(writer, f"{state_dir}/checkpoints/additions")
-    log = read_changelog(spark, changelog, _ADDITIONS_SCHEMA)
-    return (log.groupBy("year", "quarter", "type_name").agg(F.sum("delta").cast("long").alias("n_added"))
-            .where(F.col("n_added") > 0))
+    current = read_changelog(spark, changelog, _GROUP_SCHEMA).groupBy("imdb_id").agg(F.max("w").alias("w"))
+    return (current.where("w.counted").groupBy("w.year", "w.quarter", "w.type_name")
+            .agg(F.count(F.lit(1)).alias("n_added")))
 
 
 # -- hourly event counts --------------------------------------------------------------------
@@ -158,18 +121,15 @@ _HOURLY_SCHEMA = "window_start timestamp, imdb_id string, n_upserts long, n_dele
 
 
 def stream_hourly_update_counts(spark: SparkSession, source: str, state_dir: str,
-                                max_files_per_trigger: int | None = 1,
-                                redelivery_window: str = "1 day") -> DataFrame:
+                                max_files_per_trigger: int | None = 1) -> DataFrame:
     """Change events per UTC hour of change time, each event once, late events included.
 
-    Redelivered copies share their delivery time, so they are dropped by a deduplication
-    whose state only spans `redelivery_window` of delivery time. No watermark applies to
-    change time: an event counts in its hour however many days late it arrives. Each batch
+    Redelivered copies are dropped by their event id. There is no watermark, so an event counts in its
+    hour however late and in whatever order it arrives; the state keeps every event id. Each batch
     writes counts per hour and title; the final fold sums them and counts distinct titles.
     """
     feed = (folder_stream(spark, source, UPDATE_SCHEMA, max_files_per_trigger)
-            .withWatermark("delivered_at", redelivery_window)
-            .dropDuplicatesWithinWatermark(["update_id"]))
+            .dropDuplicates(["update_id"]))
 
     def per_hour(batch: DataFrame) -> DataFrame:
         return (batch.groupBy(F.window("changed_at", "1 hour").start.alias("window_start"), "imdb_id")
