@@ -109,12 +109,12 @@ def catalogue_end_to_end(spark: SparkSession, raw: DataFrame, root: str) -> Data
     return out
 
 
-def clean_export_files(spark: SparkSession, paths, out: str, multi_line: bool = True) -> DataFrame:
+def clean_export_files(spark: SparkSession, paths, out: str) -> DataFrame:
     """The cleaning job over CSV export files: read them by header name, clean every record,
     write the staging rows as a headed CSV folder at `out` (replacing earlier output), and
     print its row and column counts and column types. Returns the staging rows."""
-    staging = clean_titles(read_raw_csv(spark, paths, multi_line=multi_line))
+    staging = clean_titles(read_raw_csv(spark, paths))
     write_clean_csv(staging, out)
-    summary, _ = profile_table(load_staging(spark, out, multi_line=multi_line))
+    summary, _ = profile_table(load_staging(spark, out))
     summary.show(20, truncate=False)
     return staging
