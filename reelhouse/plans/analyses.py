@@ -21,6 +21,7 @@ from reelhouse.functions.stats import (
     RATING_BAND_LABELS,
     Z_LABELS,
     band,
+    exact,
     exact_sum,
     guarded_corr,
     rounded_mean,
@@ -226,6 +227,28 @@ def rating_bands(wh: Warehouse, edges: Sequence[float] = RATING_BAND_EDGES,
             .select("band", "type_name", "n_titles", "avg_votes").orderBy("band", "type_name"))
 
 
+def catalogue_cube(wh: Warehouse) -> DataFrame:
+    """Title counts, mean rating and mean runtime by add year, type and country, with all subtotals.
+
+    all_years, all_types and all_countries mark the dimensions a row sums over; a null value elsewhere
+    is the group without that attribute. Facts are summed per key first, so the eight groupings expand
+    those sums and not the facts."""
+    metrics = {"rating": "imdb_rating", "runtime": "runtime_min"}
+    sums = [f(c).alias(f"{part}_{name}") for name, c in metrics.items()
+            for part, f in (("sum", exact_sum), ("count", lambda c: F.count(exact(c))))]
+    keyed = (wh.fact_titles.groupBy("time_sk", "type_sk", "country_sk").agg(F.count(F.lit(1)).alias("n"), *sums)
+             .join(wh.dim_time.select("time_sk", "year"), "time_sk", "left")
+             .join(wh.dim_type, "type_sk", "left").join(wh.dim_country, "country_sk", "left"))
+
+    def mean(name: str, digits: int) -> Column:
+        return rounded_ratio(F.sum(f"sum_{name}"), F.sum(f"count_{name}"), digits)
+
+    return keyed.cube("year", "type_name", "country_name").agg(
+        (F.grouping("year") == 1).alias("all_years"), (F.grouping("type_name") == 1).alias("all_types"),
+        (F.grouping("country_name") == 1).alias("all_countries"), F.sum("n").alias("n_titles"),
+        mean("rating", 2).alias("avg_rating"), mean("runtime", 0).alias("avg_runtime_min"))
+
+
 def genre_ratings_by_decade(wh: Warehouse) -> DataFrame:
     """Mean rating of (fact row, bridge row) pairs per genre and decade of release."""
     rows = (_rated(wh.fact_titles)

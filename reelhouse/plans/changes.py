@@ -17,6 +17,7 @@ from reelhouse.functions.missing import null_if_marker
 from reelhouse.functions.parse import parse_grouped_number, parse_score
 from reelhouse.operators.keys import number_rows
 from reelhouse.operators.latest import latest_by_key
+from reelhouse.plans.analyses import score_z
 from reelhouse.plans.clean import clean_titles
 
 UPDATE_COLUMNS = ("update_id", "changed_at", "delivered_at", "action") + CATALOGUE_COLUMNS
@@ -113,6 +114,16 @@ def monthly_vote_growth(polls: DataFrame) -> DataFrame:
                           (F.col("max_votes") - previous).alias("growth"), "n_polls")
 
 
+def vote_velocity_outliers(polls: DataFrame, staging: DataFrame, threshold: float = 2.0) -> DataFrame:
+    """Months in which a title's votes grew more than `threshold` deviations above the mean growth of its
+    type, to flag campaigns or data errors. A title with several types is judged in each."""
+    types = (staging.where(F.col("imdb_id").isNotNull() & F.col("type").isNotNull())
+             .select("imdb_id", F.col("type").alias("type_name")).distinct())
+    growth = monthly_vote_growth(polls).where(F.col("growth").isNotNull()).join(types, "imdb_id")
+    return (score_z(growth, "growth", by=["type_name"]).where(F.col("z") > threshold)
+            .select("imdb_id", "month", "type_name", "growth", F.round("z", 2).alias("z_score")))
+
+
 def refresh_fact_metrics(fact: DataFrame, metrics: DataFrame) -> DataFrame:
     """Fact rows with rating, votes and metascore replaced by the latest polled values where
     those exist; all other rows and columns unchanged."""

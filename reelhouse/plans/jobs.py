@@ -464,3 +464,21 @@ def catalogue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_poll_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles whose latest poll is over 90 days older than the newest poll."""
     return changes.stale_poll_titles(rating_polls(spark, data_dir))
+
+
+def catalogue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and means by add year, type and country, with every subtotal."""
+    return analyses.catalogue_cube(stored_warehouse(spark, data_dir))
+
+
+def catalogue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Additions and running totals per quarter and type; stores the wide table for the chart."""
+    wh = stored_warehouse(spark, data_dir)
+    save_warehouse({"chart_growth": reports.additions_pivot(wh, types=None)},
+                   warehouse_root(spark, data_dir) + "_charts_growth")
+    return reports.catalogue_growth(wh)
+
+
+def vote_velocity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months of unusually fast vote growth for a title's type."""
+    return changes.vote_velocity_outliers(rating_polls(spark, data_dir), staging_from_exports(spark, data_dir))

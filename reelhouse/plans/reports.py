@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.stats import shorten
@@ -15,19 +16,45 @@ from reelhouse.plans.model import Warehouse
 CONTENT_TYPES = ("movie", "series", "episode")
 
 
-def additions_pivot(wh: Warehouse, types: Sequence[str] = CONTENT_TYPES) -> DataFrame:
+def additions_pivot(wh: Warehouse, types: Sequence[str] | None = CONTENT_TYPES) -> DataFrame:
     """Additions per quarter ('2020 Q3') with one count column per type, 0 where none.
 
     Every period of the quarterly additions appears, whatever its types; other type values
-    get no column. Passing the types skips the pivot's value-discovery job.
+    get no column. Without `types`, every type found in the data has a column, by name;
+    names equal but for their case are numbered.
     """
     q = analyses.additions_by_quarter(wh)
+    if types is None:
+        types = [r["type_name"] for r in q.select("type_name").distinct().orderBy("type_name").collect()]
     period = F.concat(F.col("year").cast("string"), F.lit(" Q"), F.col("quarter").cast("string"))
-    wide = (q.withColumn("period", period)
-            .groupBy("year", "quarter", "period").pivot("type_name", list(types)).sum("n_added")
-            .na.fill(0, subset=list(types)))
-    return wide.orderBy("year", "quarter").select(
-        "period", *[F.col(t).cast("long").alias(t) for t in types])
+    counts = [F.coalesce(F.sum(F.when(F.col("type_name") == t, F.col("n_added"))), F.lit(0)).cast("long").alias(name)
+              for t, name in zip(types, _distinct_names(types))]
+    return (q.groupBy("year", "quarter").agg(period.alias("period"), *counts)
+            .orderBy("year", "quarter").drop("year", "quarter"))
+
+
+def _distinct_names(values: Sequence[str]) -> list[str]:
+    """The values as column names; one that differs from an earlier one only in case gets a number."""
+    seen: Counter[str] = Counter({"period": 1, "year": 1, "quarter": 1})
+    names = []
+    for value in values:
+        seen[value.lower()] += 1
+        names.append(value if seen[value.lower()] == 1 else f"{value}_{seen[value.lower()]}")
+    return names
+
+
+def catalogue_growth(wh: Warehouse) -> DataFrame:
+    """Additions per quarter and type, and the type's running total, for every type in the data.
+
+    Each quarter with any addition has a row for every type, with 0 where it has none of that type."""
+    added = analyses.additions_by_quarter(wh)
+    types = added.select(F.collect_set("type_name")).scalar()
+    every = added.select("year", "quarter").distinct().withColumn("type_name", F.explode(types))
+    so_far = Window.partitionBy("type_name").orderBy("year", "quarter")
+    filled = every.join(added, ["year", "quarter", "type_name"], "left").fillna(0, ["n_added"])
+    period = F.concat(F.col("year").cast("string"), F.lit(" Q"), F.col("quarter").cast("string"))
+    return filled.select(period.alias("period"), "type_name", "n_added",
+                         F.sum("n_added").over(so_far).alias("n_total"))
 
 
 def decade_trend(wh: Warehouse, min_year: int = 1940) -> DataFrame:
