@@ -62,10 +62,12 @@ def pack_documents(docs: DataFrame, size: Column, group: Column, text: str = "te
     """
     new = ("sequence_id", "place", "words")
     kept = [c for c in docs.columns if c not in new]
-    parts = F.when(size > room, _cut(F.col(text), room)).otherwise(F.array(F.col(text)))
-    cut = docs.select(
-        as_row(docs), size.alias("size"), F.coalesce(F.xxhash64(F.col(source)), F.lit(0)).alias("s"),
-        F.coalesce(group.cast("long"), F.lit(0)).alias("g"), F.posexplode(parts).alias("part", "text"))
+    rows = docs.select(
+        as_row(docs), F.col(text).alias("text"), size.alias("size"),
+        F.coalesce(F.xxhash64(F.col(source)), F.lit(0)).alias("s"),
+        F.coalesce(group.cast("long"), F.lit(0)).alias("g"))
+    parts = F.when(F.col("size") > room, _cut(F.col("text"), room)).otherwise(F.array("text"))
+    cut = rows.select("row", "size", "s", "g", F.posexplode(parts).alias("part", "text"))
     words = F.least(F.lit(room), F.col("size") - F.col("part") * room).cast("long")
 
     @F.pandas_udf("sequence_id long, place long")
