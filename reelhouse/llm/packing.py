@@ -50,25 +50,30 @@ def _cut(text: Column, room: int) -> Column:
 
 
 def pack_documents(docs: DataFrame, size: Column, group: Column, text: str = "text",
-                   source: str = "source", room: int = 2048, window: int = 4096) -> DataFrame:
+                   source: str = "source", room: int = 2048, window: int = 4096,
+                   key: str = "doc_id") -> DataFrame:
     """One row per text part: the document's columns, then `sequence_id`, `place` and `words`.
 
     `size`: the words of a text, 0 if it has none; `group`: equal for copies of a text. Texts over
     `room` words are cut into parts of `room`, and their other columns repeated. `place` is the
     position of a part's first word in its sequence. Null sources are one source, null groups one
-    group. Each task packs its rows as they come, up to `window` at a time, so no row moves between
-    executors and memory is bounded; no sequence spans two windows. Columns that have the names of
-    the new ones are replaced.
+    group. Parts are spread over the tasks, and put in order there, by a hash of `key`, text and part
+    number: however the rows are stored, each task sees a mix of all sources. It packs up to `window`
+    parts at a time, which bounds memory; no sequence spans two windows. Columns that have the names
+    of the new ones are replaced.
     """
     new = ("sequence_id", "place", "words")
     kept = [c for c in docs.columns if c not in new]
     rows = docs.select(
-        as_row(docs), F.col(text).alias("text"), size.alias("size"),
+        as_row(docs.drop(text)), F.xxhash64(F.col(key), F.col(text)).alias("spread"), F.col(text).alias("text"), size.alias("size"),
         F.coalesce(F.xxhash64(F.col(source)), F.lit(0)).alias("s"),
         F.coalesce(group.cast("long"), F.lit(0)).alias("g"))
     parts = F.when(F.col("size") > room, _cut(F.col("text"), room)).otherwise(F.array("text"))
-    cut = rows.select("row", "size", "s", "g", F.posexplode(parts).alias("part", "text"))
+    cut = rows.select("row", "spread", "size", "s", "g", F.posexplode(parts).alias("part", "text"))
     words = F.least(F.lit(room), F.col("size") - F.col("part") * room).cast("long")
+    spread = F.xxhash64("spread", "part")
+    mixed = cut.select("row", "text", "s", "g", words.alias("words"), spread.alias("spread")) \
+        .repartition("spread").sortWithinPartitions("spread")
 
     @F.pandas_udf("sequence_id long, place long")
     def packed(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -83,7 +88,8 @@ def pack_documents(docs: DataFrame, size: Column, group: Column, text: str = "te
                 first += 1 + max(number for number, _ in found)
             yield pd.DataFrame(places, columns=["sequence_id", "place"], dtype="int64")
 
-    placed = cut.select("row", "text", words.alias("words"),
-                        packed(words, F.col("s"), F.col("g")).alias("at"))
+    # places depend on the order of the rows, which Spark may drop for a deterministic function
+    placed = mixed.select("row", "text", "words",
+                          packed.asNondeterministic()("words", "s", "g").alias("at"))
     return placed.select(*[F.col("text") if c == text else F.col("row")[c].alias(c) for c in kept],
                          "at.sequence_id", "at.place", "words")

@@ -175,3 +175,11 @@ def test_packing_keeps_every_word_and_every_rule(spark):
     words = Counter(w for r in rows for w in (r.text or "").split())
     assert words == Counter(w for r in docs.collect() for w in (r.text or "").split())
     assert pack_documents(docs.limit(0), word_count(F.col("text")), copies).count() == 0
+
+
+def test_rows_stored_by_source_fill_sequences(spark):
+    rows = [(i, prose(i, 20), f"s{i // 100}") for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1)
+    packed = pack_documents(docs, word_count(F.col("text")), F.col("doc_id"), room=100, window=100)
+    used = packed.select("sequence_id").distinct().count()
+    assert 800 * 20 / (used * 100) > 0.8
