@@ -17,11 +17,13 @@ def _keys(text: Column) -> Column:
 def common_lines(pages: DataFrame, text: str, host: str, ratio: float, min_pages: int) -> DataFrame:
     """`host` and `lines`, the hashes of the lines on more than `ratio` of the host's pages.
 
-    A host with pages of n lines on average has fewer than n / ratio of them."""
-    rows = pages.select(F.col(host).alias("host"), F.col(text).alias("text"))
-    total = rows.groupBy("host").agg(F.count(F.lit(1)).alias("total"))
-    seen = (rows.select("host", F.explode(F.array_distinct(_keys(F.col("text")))).alias("line"))
-            .where("line != 0").groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
+    Pages of a host with the same lines count as one, so copies alone don't make a line common. A
+    host with pages of n lines on average has fewer than n / ratio of them."""
+    lines = F.array_remove(F.array_distinct(_keys(F.col(text))), 0)
+    different = stored(pages.select(F.col(host).alias("host"), lines.alias("lines")).distinct())
+    total = different.groupBy("host").agg(F.count(F.lit(1)).alias("total"))
+    seen = (different.select("host", F.explode("lines").alias("line"))
+            .groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") >= min_pages))
     return (seen.alias("a").join(total.alias("b"), F.expr("a.host <=> b.host"))
             .where(F.col("n") > ratio * F.col("total"))
@@ -29,9 +31,10 @@ def common_lines(pages: DataFrame, text: str, host: str, ratio: float, min_pages
 
 
 def drop_site_lines(pages: DataFrame, text: str = "text", host: str = "source", ratio: float = 0.05,
-                    min_pages: int = 10, max_loss: float = 0.5) -> DataFrame:
+                    min_pages: int = 3, max_loss: float = 0.5) -> DataFrame:
     """Drop from each text the lines that over `ratio` of its host's pages hold, `min_pages` at least.
 
+    Copies count as one page. The minimum only keeps the ratio from judging lines on one or two pages.
     Lines are compared without the spaces around them; blank lines stay. Where such lines make up
     over `max_loss` of a text, the page is a copy of others and not a page with furniture; it stays
     whole, for deduplication to judge. Null hosts are one host; a null text stays null. All rows and

@@ -99,6 +99,14 @@ def test_site_lines_go_and_copies_stay(spark):
     assert drop_site_lines(odd.limit(0)).count() == 0
 
 
+def test_site_lines_go_from_small_sites_too(spark):
+    own = [f"{prose(i, 20)}\nAccept all\n{prose(100 + i, 5)}" for i in range(9)]
+    copies = [prose(500, 20) + "\n" + prose(501, 20)] * 5
+    rows = drop_site_lines(documents(spark, own + copies, sources=1)).where("doc_id > 0").collect()
+    for r in rows:
+        assert r.text == (own + copies)[r.doc_id].replace("Accept all\n", "")
+
+
 def shared_out(sizes: dict[str, int]) -> dict[str, float]:
     """Targets by sharing the excess again and again."""
     weight = {s: i % 3 + 1 for i, s in enumerate(sorted(sizes))}
