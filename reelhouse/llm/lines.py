@@ -31,28 +31,24 @@ def common_lines(pages: DataFrame, text: str, host: str, ratio: float, min_pages
 
 
 def drop_site_lines(pages: DataFrame, text: str = "text", host: str = "source", ratio: float = 0.05,
-                    min_pages: int = 3, max_loss: float = 0.5) -> DataFrame:
+                    min_pages: int = 3) -> DataFrame:
     """Drop from each text the lines that over `ratio` of its host's pages hold, `min_pages` at least.
 
     Copies count as one page. The minimum only keeps the ratio from judging lines on one or two pages.
-    Lines are compared without the spaces around them; blank lines stay. Where such lines make up
-    over `max_loss` of a text, the page is a copy of others and not a page with furniture; it stays
-    whole, for deduplication to judge. Null hosts are one host; a null text stays null. All rows and
-    columns stay, the text among them, and `dropped_lines` is added or replaced.
+    Lines are compared without the spaces around them; blank lines stay. A text of nothing but such
+    lines becomes empty. Null hosts are one host; a null text stays null. All rows and columns stay,
+    the text among them, and `dropped_lines` is added or replaced.
     """
     common = sized(stored(common_lines(pages, text, host, ratio, min_pages)), rows=10_000)
     rows = pages.select(as_row(pages), F.col(host).alias("host"), F.col(text).alias("text"))
-    lines = F.split("a.text", "\n")
-    kept = F.array_join(F.filter(lines, lambda line: ~F.array_contains(
-        "lines", F.xxhash64(F.trim(line)))), "\n")
+    own = F.filter(F.split("a.text", "\n"), lambda line: ~F.array_contains(
+        "lines", F.xxhash64(F.trim(line))))
     found = (rows.alias("a").join(common.alias("b"), F.expr("a.host <=> b.host"), "left")
-             .select("row", F.col("a.text").alias("old"), F.when(F.col("lines").isNotNull(), kept)
-                     .alias("new")))
-    changed = (F.length("new") < F.length("old")) & \
-        (F.length("new") >= (1 - max_loss) * F.length("old"))
-    lost = F.size(F.split("old", "\n")) - F.when(F.col("new") == "", 0) \
-        .otherwise(F.size(F.split("new", "\n")))
+             .select("row", F.col("a.text").alias("old"), F.when(F.col("lines").isNotNull(), own)
+                     .alias("own")))
+    # null for a null text and on hosts without common lines
+    lost = F.array_size(F.split("old", "\n")) - F.array_size("own")
+    new = F.when(lost > 0, F.array_join("own", "\n")).otherwise(F.col("old"))
     return found.select(
-        *[(F.when(changed, F.col("new")).otherwise(F.col("old")) if c == text else F.col("row")[c])
-          .alias(c) for c in pages.columns if c != "dropped_lines"],
-        F.when(changed, lost).otherwise(0).cast("long").alias("dropped_lines"))
+        *[(new if c == text else F.col("row")[c]).alias(c) for c in pages.columns if c != "dropped_lines"],
+        F.coalesce(lost, F.lit(0)).cast("long").alias("dropped_lines"))

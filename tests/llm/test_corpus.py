@@ -107,6 +107,14 @@ def test_site_lines_go_from_small_sites_too(spark):
         assert r.text == (own + copies)[r.doc_id].replace("Accept all\n", "")
 
 
+def test_short_pages_lose_long_footers(spark):
+    footer = prose(900, 30) + "\n" + prose(901, 30)
+    own = [prose(i, 4) for i in range(20)] + [""]
+    rows = drop_site_lines(documents(spark, [f"{t}\n{footer}" if t else footer for t in own], sources=1))
+    for r in rows.where("doc_id > 0").collect():
+        assert r.text == own[r.doc_id] and r.dropped_lines == 2
+
+
 def shared_out(sizes: dict[str, int]) -> dict[str, float]:
     """Targets by sharing the excess again and again."""
     weight = {s: i % 3 + 1 for i, s in enumerate(sorted(sizes))}
