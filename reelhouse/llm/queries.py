@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm.components import connected_components
 from reelhouse.llm.lines import drop_site_lines
 from reelhouse.llm.maxscore import top_inner_products
 from reelhouse.llm.mixing import mix_sources
@@ -16,7 +17,7 @@ from reelhouse.llm.page_text import extract_main_text
 from reelhouse.llm.quality import score_quality, train_quality
 from reelhouse.llm.secret_scan import RULES, find_secrets
 from reelhouse.llm.simhash import near_duplicates
-from reelhouse.llm.tables import word_count
+from reelhouse.llm.tables import sized, stored, word_count
 from reelhouse.llm.tokens import count_tokens
 from reelhouse.sources.tables import read_table
 
@@ -77,10 +78,15 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2,048 words; equal texts don't share one."""
-    docs = read_table(spark, data_dir, "documents")
-    copies = F.xxhash64(F.lower(F.trim("text")))
-    return pack_documents(docs.select("doc_id", "source", "text"), word_count(F.col("text")), copies)
+    """All documents packed into sequences of 2,048 words; copies and near copies don't share one."""
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", "source", "text", F.xxhash64(F.lower(F.trim("text"))).alias("copies"))
+    # texts that differ in the case of any letter are copies, whatever their fingerprints
+    near = near_duplicates(docs, key="copies", shingle=3, max_bits=2)
+    groups = stored(connected_components(near.selectExpr("copies AS a", "component AS b")))
+    grouped = docs.join(sized(groups), F.col("copies") == F.col("node"), "left").select(
+        "doc_id", "source", "text", F.coalesce("root", "copies").alias("copies"))
+    return pack_documents(grouped, word_count(F.col("text")), F.col("copies")).drop("copies")
 
 
 def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from reelhouse.llm.components import connected_components
 from reelhouse.llm.lines import drop_site_lines
 from reelhouse.llm.mixing import mix_sources, mixed_texts, shuffled_number, source_targets
 from reelhouse.llm.packing import pack, pack_documents
+from reelhouse.llm.queries import packed_sequences
 from reelhouse.llm.simhash import drop_near_duplicates, fingerprint, link_fingerprints, near_duplicates
 from reelhouse.llm.tables import word_count
 from tests.llm.rows import documents, prose
@@ -199,3 +200,17 @@ def test_rows_stored_by_source_fill_sequences(spark):
     packed = pack_documents(docs, word_count(F.col("text")), F.col("doc_id"), room=100, window=100)
     used = packed.select("sequence_id").distinct().count()
     assert 800 * 20 / (used * 100) > 0.8
+
+
+def test_near_copies_of_other_sources_do_not_share_a_sequence(spark, tmp_path):
+    base = prose(1, 400)
+    near = [t for t in (f"{base} end{i}" for i in range(60))
+            if differing(fingerprint(t, 3), fingerprint(base, 3)) <= 2][:4]
+    texts = [base, *near, "ÉTÉ À LA MER", "été à la mer"]
+    assert len(texts) > 4
+    rows = [(i, t, f"s{i}") for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1) \
+        .write.parquet(str(tmp_path / "documents.parquet"))
+    at = {r.doc_id: r.sequence_id for r in packed_sequences(spark, str(tmp_path)).collect()}
+    assert len(at) == len(texts) and len({at[i] for i in range(len(near) + 1)}) == len(near) + 1
+    assert at[len(texts) - 2] != at[len(texts) - 1]
