@@ -18,7 +18,10 @@ from reelhouse.llm.quality import score_quality, train_quality
 from reelhouse.llm.secret_scan import RULES, find_secrets
 from reelhouse.llm.simhash import near_duplicates
 from reelhouse.llm.tables import sized, stored, word_count
+from reelhouse.llm.token_files import read_token_files, write_token_files
 from reelhouse.llm.tokens import count_tokens
+from reelhouse.llm.whitening import fit_whitening, identity_error, whiten
+from reelhouse.session import new_run_dir
 from reelhouse.sources.tables import read_table
 
 GOOD = 0.3  # the least score of a text worth training on
@@ -106,3 +109,23 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return found.select("doc_id", *[number(rule.kind) for rule in RULES], F.sha2(listed, 256).alias("base_sha256"),
                         listed.alias("spans"))
+
+
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All vectors along the 32 directions in which they vary most, each scaled to variance 1."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(vectors, scale=64, components=32)
+    whitened = whiten(vectors, model)
+    error = identity_error(whitened, len(model.components))
+    shares = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return whitened.select("vec_id", F.posexplode("whitened").alias("place", "whitened"), "deviation").select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation",
+        "whitened", F.get(shares, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, number and checksum of every document's token ids, read back from the token files."""
+    folder = new_run_dir(spark, "token_files")
+    write_token_files(read_table(spark, data_dir, "documents"), folder,
+                      os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2, by_word=True)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
