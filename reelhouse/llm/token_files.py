@@ -26,12 +26,13 @@ from reelhouse.session import new_run_dir
 
 # Which of the 16 bytes of four numbers are stored, by control byte: two bits a number, its length less one.
 STORED = (np.arange(4) <= (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3)[:, :, None]).reshape(256, 16)
-KNOWN_WORDS = 600_000  # whose ids a worker remembers before it starts afresh
+KNOWN_WORDS = 800_000  # whose ids a worker remembers before it starts afresh
 
-# Letters that keep their lower-case form alone: Latin without the dotted capital I.
+# Latin letters but the dotted capital I: composed, and alone in lower case.
 _LATIN = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
-# A digit, Latin letters up to another ASCII character that isn't an apostrophe, or anything else.
-_PIECES = re.compile(rf"[0-9]|[{_LATIN}]+(?=[!-&(-/:-@\[-`{{-~])|[^0-9]+")
+_MARKS = r"!-&(-/:-@\[-`{-~"  # ASCII characters but letters, digits and the apostrophe
+_MARKED = re.compile(rf"([A-Za-z]+)([{_MARKS}]+)".encode())
+_PIECES = re.compile(rf"[0-9]|[{_LATIN}]+(?=[{_MARKS}])|[^0-9]+")
 _LETTERS = re.compile(f"[{_LATIN}]+")
 
 
@@ -47,22 +48,26 @@ class WordIds(dict):
         self.encode, self.merge, self.kind = tokenizer.encode, tokenizer.model.tokenize, kind
         self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
-    def __missing__(self, word: bytes | str) -> bytes:
-        if isinstance(word, bytes):
-            ids = b"".join([self[piece] for piece in _PIECES.findall(word.decode())])
+    def __missing__(self, word: bytes) -> bytes:
+        if word.isalpha():  # ASCII letters only
+            ids = self._merged(word.lower().decode())
+        elif marked := _MARKED.fullmatch(word):
+            ids = self[marked[1]] + self[marked[2]]
+        elif len(pieces := _PIECES.findall(word.decode())) > 1:
+            ids = b"".join([self[piece.encode()] for piece in pieces])
+        elif _LETTERS.fullmatch(pieces[0]):
+            ids = self._merged(self.as_bytes(pieces[0].lower())[0][0])
         else:
-            if _LETTERS.fullmatch(word):
-                lower = word.lower()
-                found = [t.id for t in self.merge(lower if lower.isascii() else self.as_bytes(lower)[0][0])]
-            else:
-                found = self.encode(word, add_special_tokens=False).ids
-            ids = np.array(found, self.kind).tobytes()
+            ids = np.array(self.encode(pieces[0], add_special_tokens=False).ids, self.kind).tobytes()
         if len(self) >= KNOWN_WORDS:
             self.clear()
         if len(word) <= 64:
             self[word] = ids
         return ids
 
+    def _merged(self, letters: str) -> bytes:
+        return np.array([token.id for token in self.merge(letters)], self.kind).tobytes()
+
 
 @lru_cache(maxsize=1)
 def _word_ids(rules: str, kind: str) -> WordIds:
@@ -113,11 +118,9 @@ def _count_ids(tokens: DataFrame, kind: str) -> DataFrame:
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, "int64")
         for batch in batches:
-            for ids in batch["ids"]:
-                seen = np.bincount(np.frombuffer(ids, kind))
-                if len(seen) > len(total):
-                    total = np.pad(total, (0, len(seen) - len(total)))
-                total[:len(seen)] += seen
+            seen = np.bincount(np.frombuffer(b"".join(batch["ids"]), kind))
+            total = np.pad(total, (0, max(len(seen) - len(total), 0)))
+            total[:len(seen)] += seen
         found = np.flatnonzero(total)
         yield pd.DataFrame({"id": found, "n": total[found]})
 
@@ -161,8 +164,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             total += batch.sum()
 
     # a random last key spreads rows that are equal in all else over several files
-    (tokens.select("key", packed("ids").alias("packed")).select("key", "packed.*")
-     .orderBy("key", F.xxhash64("data"), F.rand(seed=11))
+    (tokens.orderBy("key", F.xxhash64("ids"), F.rand(seed=11))
+     .select("key", packed("ids").alias("packed")).select("key", "packed.*")
      .select(F.spark_partition_id().alias("part"), before.asNondeterministic()("n_tokens").alias("before"), "*")
      .write.option("compression", "lz4").parquet(f"{path}/documents"))
 
