@@ -26,7 +26,7 @@ from reelhouse.session import new_run_dir
 
 # Which of the 16 bytes of four numbers are stored, by control byte: two bits a number, its length less one.
 STORED = (np.arange(4) <= (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3)[:, :, None]).reshape(256, 16)
-KNOWN_WORDS = 800_000  # whose ids a worker remembers before it starts afresh
+KNOWN_WORDS = 500_000  # whose ids a worker remembers before it starts afresh
 
 # Latin letters but the dotted capital I: composed, and alone in lower case.
 _LATIN = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
@@ -150,24 +150,21 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     numbers[ids] = np.arange(len(ids))
     shared = spark.sparkContext.broadcast(numbers)
 
-    @F.pandas_udf("n_tokens long, control binary, data binary")
-    def packed(batch: pd.Series) -> pd.DataFrame:
-        found = [np.frombuffer(ids, kind) for ids in batch]
-        return pd.DataFrame([(len(ids), *pack(shared.value[ids])) for ids in found],
-                            columns=["n_tokens", "control", "data"])
-
-    @F.pandas_udf("long")
-    def before(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        total = 0
+    @F.pandas_udf("before long, n_tokens long, control binary, data binary")
+    def packed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        before = 0
         for batch in batches:
-            yield batch.cumsum() - batch + total
-            total += batch.sum()
+            rows = []
+            for ids in batch:
+                ids = np.frombuffer(ids, kind)
+                rows.append((before, len(ids), *pack(shared.value[ids])))
+                before += len(ids)
+            yield pd.DataFrame(rows, columns=["before", "n_tokens", "control", "data"])
 
     # a random last key spreads rows that are equal in all else over several files
     (tokens.orderBy("key", F.xxhash64("ids"), F.rand(seed=11))
-     .select("key", packed("ids").alias("packed")).select("key", "packed.*")
-     .select(F.spark_partition_id().alias("part"), before.asNondeterministic()("n_tokens").alias("before"), "*")
-     .write.option("compression", "lz4").parquet(f"{path}/documents"))
+     .select("key", F.spark_partition_id().alias("part"), packed.asNondeterministic()("ids").alias("packed"))
+     .select("key", "part", "packed.*").write.option("compression", "lz4").parquet(f"{path}/documents"))
 
 
 def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
