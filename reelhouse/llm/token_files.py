@@ -26,7 +26,7 @@ from reelhouse.session import new_run_dir
 
 # Which of the 16 bytes of four numbers are stored, by control byte: two bits a number, its length less one.
 STORED = (np.arange(4) <= (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3)[:, :, None]).reshape(256, 16)
-KNOWN_WORDS = 500_000  # whose ids a worker remembers before it starts afresh
+KNOWN_WORDS = 700_000  # whose ids a worker remembers before it starts afresh
 
 # Latin letters but the dotted capital I: composed, and alone in lower case.
 _LATIN = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
@@ -46,7 +46,10 @@ class WordIds(dict):
     def __init__(self, tokenizer: Tokenizer, kind: str) -> None:
         super().__init__()
         self.encode, self.merge, self.kind = tokenizer.encode, tokenizer.model.tokenize, kind
-        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        # the character that stands for each UTF-8 byte of Latin letters
+        self.shown = {byte: sign for letter in map(chr, (*range(ord("a"), ord("z") + 1), *range(0xC0, 0x250)))
+                      for byte, sign in zip(letter.encode(), as_bytes(letter)[0][0])}
 
     def __missing__(self, word: bytes) -> bytes:
         if word.isalpha():  # ASCII letters only
@@ -56,7 +59,7 @@ class WordIds(dict):
         elif len(pieces := _PIECES.findall(word.decode())) > 1:
             ids = b"".join([self[piece.encode()] for piece in pieces])
         elif _LETTERS.fullmatch(pieces[0]):
-            ids = self._merged(self.as_bytes(pieces[0].lower())[0][0])
+            ids = self._merged(pieces[0].lower().encode().decode("latin-1").translate(self.shown))
         else:
             ids = np.array(self.encode(pieces[0], add_special_tokens=False).ids, self.kind).tobytes()
         if len(self) >= KNOWN_WORDS:
