@@ -371,3 +371,14 @@ def genre_pair_counts(staging: DataFrame) -> DataFrame:
             .agg(F.sum("_n").alias("n_rows"), F.sum("_s").alias("_s"), F.sum("_nr").alias("_nr"))
             .select("genre_a", "genre_b", F.col("n_rows").cast("long").alias("n_rows"),
                     rounded_ratio("_s", "_nr", 2).alias("avg_rating")))
+
+
+def release_to_add_lag(staging: DataFrame) -> DataFrame:
+    """Median days from release to add date per type and add year, and the titles added before release.
+
+    The exact median of a group keeps a count for each different lag, not each title."""
+    lag = F.datediff("added_at", "released_at")
+    return (staging.where(F.col("type").isNotNull() & lag.isNotNull())
+            .groupBy(F.col("type").alias("type_name"), F.year("added_at").cast("long").alias("add_year"))
+            .agg(F.count(F.lit(1)).alias("n_titles"), F.median(lag).alias("median_lag_days"),
+                 F.count_if(lag < 0).alias("n_before_release")))

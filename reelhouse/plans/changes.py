@@ -79,8 +79,9 @@ def _latest_present(value: str) -> Column:
     return F.max(F.when(present, F.struct("polled_at", "poll_id", value)))[value]
 
 
-def latest_metrics_of(parsed: DataFrame) -> DataFrame:
-    return parsed.groupBy("imdb_id").agg(
+def latest_metrics_of(parsed: DataFrame, *by: Column | str) -> DataFrame:
+    """Latest parsed values, last poll time and number of polls by title, or by the columns given."""
+    return parsed.groupBy(*(by or ["imdb_id"])).agg(
         F.max("polled_at").alias("last_polled_at"),
         _latest_present("imdb_rating").alias("imdb_rating"),
         _latest_present("imdb_votes").alias("imdb_votes"),

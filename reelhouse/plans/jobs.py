@@ -29,11 +29,12 @@ from reelhouse.functions.parse import (
     parse_score as _parse_score,
     parse_start_year as _parse_start_year,
 )
-from reelhouse.plans import analyses, changes, pipeline, quality, reports
+from reelhouse.plans import analyses, changes, mining, nightly, pipeline, polled, quality, reports, running
 from reelhouse.plans import clean as clean_plan
 from reelhouse.plans import model
 from reelhouse.session import warehouse_root
 from reelhouse.sources import csv
+from reelhouse.sources.event_log import append_events, compact_log, last_events
 from reelhouse.sources.tables import read_table, table_path
 from reelhouse.sources.warehouse import (
     latest_commit,
@@ -482,3 +483,82 @@ def catalogue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def vote_velocity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months of unusually fast vote growth for a title's type."""
     return changes.vote_velocity_outliers(rating_polls(spark, data_dir), staging_from_exports(spark, data_dir))
+
+
+# -- patterns in the catalogue --------------------------------------------------------------
+
+def release_to_add_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.release_to_add_lag(staging_from_exports(spark, data_dir))
+
+
+def catalogue_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which types, countries, genres and rating bands tend to occur together."""
+    return mining.catalogue_rules(staging_from_exports(spark, data_dir))
+
+
+def link_same_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles listed under several ids."""
+    return mining.same_titles(staging_from_exports(spark, data_dir))
+
+
+def predict_missing_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated ratings of unrated titles, and of the rated ones whose id ends in 7 as a test of them."""
+    return mining.estimated_ratings(staging_from_exports(spark, data_dir), F.col("imdb_id").endswith("7"))
+
+
+# -- stored tables kept up to date ----------------------------------------------------------
+
+def monthly_metrics_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every polled title's metrics at the end of each month, stored as `title_months`."""
+    paths = save_warehouse({"title_months": polled.monthly_metrics(rating_polls(spark, data_dir))},
+                           warehouse_root(spark, data_dir) + "_months")
+    return spark.read.parquet(paths["title_months"])
+
+
+def rating_at_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The public scores each title had when the provider changed it."""
+    return polled.ratings_at_versions(title_updates(spark, data_dir), rating_polls(spark, data_dir))
+
+
+def distinct_titles_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct titles polled in every span of months, from one stored summary for each month.
+
+    Polls are read only if their files have changed since the summaries were stored."""
+    root = warehouse_root(spark, data_dir) + "_polled_titles"
+    signature = source_signature(spark, [table_path(data_dir, "rating_polls")])
+    _, folders, source = latest_commit(spark, root)
+    if source != signature:
+        folders = None
+        save_warehouse({"months": polled.month_sketches(rating_polls(spark, data_dir))}, root, signature)
+    return polled.titles_by_span(open_warehouse(spark, root, register_views=False, folders=folders)["months"])
+
+
+def nightly_catalogue_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the change feed, rebuild the warehouse, take over polled metrics; report what moved per type."""
+    after = nightly.refresh_warehouse(raw_exports(spark, data_dir), title_updates(spark, data_dir),
+                                      rating_polls(spark, data_dir), warehouse_root(spark, data_dir) + "_nightly")
+    return nightly.moved_by_type(stored_warehouse(spark, data_dir), after)
+
+
+def publish_title_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star schema as one wide title table for spreadsheets and dashboards."""
+    return nightly.publish_mart(stored_warehouse(spark, data_dir), warehouse_root(spark, data_dir) + "_mart")
+
+
+def compact_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored change log with this feed added, shortened to each title's last event."""
+    root = warehouse_root(spark, data_dir) + "_change_log"
+    key, order = ["imdb_id"], ["changed_at", "update_id"]
+    append_events(title_updates(spark, data_dir).select(*changes.UPDATE_COLUMNS), root)
+    compact_log(spark, root, key, order)
+    return last_events(spark, root, key, order)
+
+
+def incremental_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles and mean rating by type, decade and country, kept up to date from the change feed."""
+    root = warehouse_root(spark, data_dir) + "_running"
+    exports, signature = raw_exports(spark, data_dir), exports_signature(spark, data_dir)
+    if latest_commit(spark, root)[2] != signature:
+        running.start_sums(exports, root, signature)
+    running.apply_changes(exports, title_updates(spark, data_dir), root)
+    return running.running_aggregates(spark, root)

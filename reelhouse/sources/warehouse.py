@@ -1,12 +1,13 @@
 """A folder of named Parquet tables that is replaced as a whole.
 
 Every save writes its tables to a new folder, `<root>/versions/<id>/<table>`, which nothing ever
-writes to again. Once all are complete, one commit record names the folder of every table. Readers
-open the tables that the latest commit names, so:
+writes to again. Once all are complete, one commit record names the folder of each table saved. Readers
+open each table where its latest commit put it, so:
 
 * a result that reads an older version stays readable while newer ones are saved;
 * a run that stops before its commit leaves the previous tables current;
-* jobs may save at the same time; each commit is whole, and the last one is current.
+* jobs may save at the same time: different tables all stay, and of two saves of the same tables one
+  is current as a whole.
 
 Commits are one-line JSON files written by Spark itself, each in a folder of its own, so the store
 works on any file system that Spark can write to. Old versions stay until the folder's owner deletes
@@ -30,16 +31,22 @@ _COMMIT_SCHEMA = "generation long, id string, tables string, source string"
 
 
 def latest_commit(spark: SparkSession, root: str) -> tuple[int, dict[str, str], str | None]:
-    """(generation, table → folder under `root`, recorded source) of the latest commit; (0, {}, None)
-    if there is none."""
+    """(generation, table → folder under `root`, source recorded last) over all commits; (0, {}, None)
+    if there are none."""
     try:
         log = spark.read.schema(_COMMIT_SCHEMA).json(f"{root}/{COMMITS}/*")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return 0, {}, None
-    row = log.agg(F.max(F.struct("generation", "id", "tables", "source"))).first()[0]
-    return (row["generation"], json.loads(row["tables"]), row["source"]) if row else (0, {}, None)
+    saved = log.select("generation", "id", "source", F.explode(F.from_json("tables", "map<string,string>")))
+    # one row for each table's name
+    rows = saved.groupBy("key").agg(F.max(F.struct("generation", "id", "source", "value")).alias("last")).collect()
+    if not rows:
+        return 0, {}, None
+    last = max((row["last"] for row in rows), key=lambda commit: (commit["generation"], commit["id"]))
+    folders = {row["key"]: row["last"]["value"] for row in rows if row["last"]["value"]}
+    return last["generation"], folders, last["source"]
 
 
 def new_version() -> str:
@@ -53,16 +60,17 @@ def write_table(df: DataFrame, root: str, folder: str) -> DataFrame:
     return df.sparkSession.read.parquet(f"{root}/{folder}")
 
 
-def commit(spark: SparkSession, root: str, tables: Mapping[str, str], source: str | None = None) -> dict[str, str]:
+def commit(spark: SparkSession, root: str, tables: Mapping[str, str | None],
+           source: str | None = None) -> dict[str, str]:
     """Make complete tables (name → folder under `root`) current together; others keep their version.
 
-    Returns the name → path map of the new version."""
+    A table without a folder (None) is taken out of the warehouse. Returns the name → path map of all
+    tables, these among them."""
     generation, current, _ = latest_commit(spark, root)
-    current = {**current, **tables}
     own = uuid.uuid4().hex
-    record = (generation + 1, own, json.dumps(current, sort_keys=True), source)
+    record = (generation + 1, own, json.dumps(dict(tables), sort_keys=True), source)
     spark.createDataFrame([record], _COMMIT_SCHEMA).coalesce(1).write.json(f"{root}/{COMMITS}/{own}")
-    return {name: f"{root}/{folder}" for name, folder in current.items()}
+    return {name: f"{root}/{folder}" for name, folder in {**current, **tables}.items() if folder}
 
 
 def source_signature(spark: SparkSession, paths: list[str], salt: str = "") -> str:

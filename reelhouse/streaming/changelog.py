@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.utils import AnalysisException
 
 
 def batch_writer(path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
@@ -23,7 +23,9 @@ def read_changelog(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All committed batches of a changelog with their batch_id (empty if none yet)."""
     try:
         return spark.read.schema(schema + ", batch_id long").parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema + ", batch_id long")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.plans import jobs, model, pipeline
 from reelhouse.session import new_run_dir
+from reelhouse.sources import warehouse
 from reelhouse.sources.warehouse import open_warehouse, save_warehouse
 
 
@@ -65,6 +66,18 @@ def test_saves_at_the_same_time_are_each_whole(spark):
     assert _values(tables["a"]) == _values(tables["b"])
 
 
+def test_different_tables_saved_from_one_generation_both_stay(spark, monkeypatch):
+    root = new_run_dir(spark, "store_test")
+    save_warehouse({"a": _table(spark, [0]), "b": _table(spark, [0])}, root)
+    seen = warehouse.latest_commit(spark, root)
+    with monkeypatch.context() as both:  # as if neither had seen the other's commit
+        both.setattr(warehouse, "latest_commit", lambda *_: seen)
+        save_warehouse({"a": _table(spark, [1])}, root)
+        save_warehouse({"b": _table(spark, [2])}, root)
+    tables = open_warehouse(spark, root, register_views=False)
+    assert _values(tables["a"]) == [1] and _values(tables["b"]) == [2]
+
+
 def test_analyses_started_together_on_an_empty_folder(spark, sf0001, tmp_path):
     data = str(tmp_path / "tables")
     spark.read.parquet(f"{sf0001}/title_exports.parquet").write.parquet(f"{data}/title_exports.parquet")
