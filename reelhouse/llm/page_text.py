@@ -8,7 +8,7 @@ it is kept together with those of its siblings that score well too.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -20,9 +20,9 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
     fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav
     ol option p pre section summary table tbody td tfoot th thead tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose text is never part of an article.
-FURNITURE = frozenset("""aside button datalist dialog footer form head iframe math menu nav noscript
-    object script select style svg template textarea title""".split())
+# Elements whose text is never shown as part of a page's text.
+UNREAD = frozenset("""button datalist head iframe math noscript object script select style svg template
+    textarea title""".split())
 # An opening tag in the first set ends an open element of the second, unless one of the third
 # stands between them.
 IMPLIED_ENDS = (
@@ -33,34 +33,49 @@ IMPLIED_ENDS = (
     ({"tr"}, {"tr"}, {"table"}),
     ({"option"}, {"option"}, {"select"}),
 )
-# Words in class, id and role that mark page furniture, and those that mark an article.
-FURNITURE_NAMES = frozenset("""ad ads advert advertisement advertising advertorial banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies discussion disqus
-    footer gdpr masthead menu menubar modal nav navbar navigation newsletter notice notices pager
-    pagination popup promo promoted promotion related replies share sharing sidebar social sponsor
-    sponsored subscribe toolbar widget""".split())
+# How sure it is that an element is no part of the article. Names are words of class, id and role.
+UNSURE, SURE = 1, 2
+FURNITURE = dict.fromkeys(("aside", "dialog", "footer", "menu", "nav"), SURE) | {"form": UNSURE}
+DISCUSSION = frozenset("comment comments discussion disqus replies".split())
+NAMES = DISCUSSION | frozenset("""ad ads advert advertisement advertising advertorial banner breadcrumb
+    breadcrumbs complementary consent contentinfo cookie cookies footer gdpr masthead menu menubar modal nav
+    navbar navigation newsletter notice notices pager pagination popup promo promoted promotion related share
+    sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+# In names of several words: first words that make the rest a state or topic of the page ("has-sidebar"),
+# and last words that stand for a part of what comes first ("comments-list").
+STATES = frozenset("category has hide is no show tag topic type with without".split())
+PARTS = frozenset("""area bar block body box button buttons container content form inner item items link links
+    list panel section slot text title unit wrap wrapper""".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
+CONTAINERS = ARTICLE_TAGS | {"div", "section"}
 SIBLING_SHARE = 0.2  # of the best score, for a sibling to be kept
-LINK_SHARE = 0.5  # of the text in links, from which a sibling counts as a menu
+LINK_SHARE = 0.5  # of the text in links, from which an element counts as a menu
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "skip", "link", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "block", "unread", "link", "article", "doubt", "closed", "own", "total", "points",
+                 "chars", "linked")
 
-    def __init__(self, tag: str, parent: _Element | None, skip: bool) -> None:
-        self.tag, self.parent, self.skip = tag, parent, skip
+    def __init__(self, tag: str, parent: _Element | None, doubt: int = 0) -> None:
+        self.tag, self.parent, self.doubt, self.closed = tag, parent, doubt, False
+        self.block = self if tag in BLOCKS or not parent else parent.block
+        self.unread = tag in UNREAD or bool(parent and parent.unread)
         self.link = tag == "a" or bool(parent and parent.link)
-        self.points, self.chars, self.linked = 0.0, 0, 0
+        self.article = tag in ARTICLE_TAGS or bool(parent and parent.article)
+        # points of its own paragraphs and of all in it, its score, and the text in it and in its links
+        self.own = self.total = self.points = 0.0
+        self.chars = self.linked = 0
 
 
 class _Page(HTMLParser):
-    """Open elements and, in page order, the text blocks with the element each stands in."""
+    """All elements, parents first, and in page order the text blocks with the element each stands in."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.top = _Element("", None, False)
-        self.open = [self.top]
-        self.blocks: list[tuple[_Element, str, int]] = []
+        self.elements = [_Element("", None)]
+        self.open = self.elements[:]
+        self.places: dict[str, list[int]] = {}  # of open elements, by tag
+        self.blocks: list[tuple[_Element, str, float]] = []
         self.parts: list[str] = []
         self.linked = 0
 
@@ -68,60 +83,83 @@ class _Page(HTMLParser):
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                holder = next(e for e in reversed(self.open) if e.tag in BLOCKS or not e.parent)
-                self.blocks.append((holder, text, min(self.linked, len(text))))
+                linked = min(self.linked, len(text))
+                points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
+                holder = self.open[-1].block
+                holder.chars += len(text)
+                holder.linked += linked
+                self.blocks.append((holder, text, points))
             self.parts, self.linked = [], 0
 
-    def close_to(self, tags: set[str], barrier: set[str]) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            tag = self.open[i].tag
-            if tag in tags:
-                del self.open[i:]
-                return
-            if tag in barrier:
-                return
+    def last_place(self, tags: Iterable[str]) -> int:
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=0)
+
+    def close_to(self, place: int) -> None:
+        while len(self.open) > place:
+            self.places[self.open.pop().tag].pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_block()
             for opening, closed, barrier in IMPLIED_ENDS:
-                if tag in opening:
-                    self.close_to(closed, barrier)
+                if tag in opening and (place := self.last_place(closed)) > self.last_place(barrier):
+                    self.close_to(place)
         elif tag == "br":
             self.parts.append(" ")
         if tag not in VOID:
-            parent = self.open[-1]
-            self.open.append(_Element(tag, parent, parent.skip or _is_furniture(tag, attrs, parent)))
+            element = _Element(tag, self.open[-1], _doubt(tag, attrs, self.open[-1].article))
+            self.places.setdefault(tag, []).append(len(self.open))
+            self.open.append(element)
+            self.elements.append(element)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_block()
-        if tag not in VOID:
-            self.close_to({tag}, set())
+        if place := self.last_place((tag,)):
+            self.open[place].closed = True
+            self.close_to(place)
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1].skip:
+        if not self.open[-1].unread:
             self.parts.append(data)
             self.linked += len(data) * self.open[-1].link
 
 
-def _is_furniture(tag: str, attrs: list[tuple[str, str | None]], parent: _Element) -> bool:
-    if tag in FURNITURE:
-        return True
+def _doubt(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> int:
+    """How sure an element's tag and attributes make it that it is page furniture."""
     if tag in ("html", "body"):
-        return False
-    if tag == "header":  # of the site; an article's own header holds its title
-        while parent and parent.tag not in ARTICLE_TAGS:
-            parent = parent.parent
-        return parent is None
+        return 0
+    found = FURNITURE.get(tag, 0)
+    if tag == "header" and not in_article:  # of the site; an article's own header holds its title
+        found = SURE
     for name, value in attrs:
-        if name in ("hidden",) or name == "aria-hidden" and value == "true":
-            return True
-        if name in ("class", "id", "role") and value:
-            words = value.lower().replace("-", " ").replace("_", " ").split()
-            if not FURNITURE_NAMES.isdisjoint(words):
-                return True
-    return False
+        if name == "hidden" or name == "aria-hidden" and value == "true":
+            found = max(found, UNSURE)
+        elif name in ("class", "id", "role") and value:
+            for words in (whole.replace("_", "-").strip("-").split("-") for whole in value.lower().split()):
+                if words[-1] in NAMES and words[0] not in STATES or words[0] in NAMES and words[-1] in PARTS:
+                    found = max(found, SURE if words[0] in DISCUSSION or words[-1] in DISCUSSION else UNSURE)
+    return found
+
+
+def _judge(page: _Page) -> int:
+    """Pass doubts on to all that an element holds, and return how much of it a block of the article may have.
+
+    An element that holds over half of the page isn't furniture if that is unsure, or if it was never
+    closed, so that all behind it seems to belong to it."""
+    for holder, _, points in page.blocks:
+        holder.total += points
+    for element in reversed(page.elements[1:]):
+        element.parent.total += element.total
+    for element in page.elements[1:]:
+        if element.doubt and element.total > page.elements[0].total / 2 and (
+                element.doubt == UNSURE or not element.closed):
+            element.doubt = 0
+        element.doubt = max(element.doubt, element.parent.doubt)
+    held = [sum(points for holder, _, points in page.blocks if holder.doubt == doubt) for doubt in (0, UNSURE, SURE)]
+    if 3 * held[0] < held[UNSURE]:
+        return UNSURE  # names that most of the text bears say nothing
+    return 0 if held[0] else SURE
 
 
 def main_text(html: str | None) -> str:
@@ -135,40 +173,50 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_block()
-    best = page.top
-    for holder, text, linked in page.blocks:
-        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
-        # a paragraph passes its points to its parent, half of them one level up, and so on
-        element = holder if holder.tag in ("div", "article", "main", "section", "body", "") \
-            else holder.parent
-        share = 1.0
-        while element:
-            element.points += points * share
-            share /= 2
-            if element.points > best.points:
-                best = element
-            element = element.parent
-        while holder:
-            holder.chars += len(text)
-            holder.linked += linked
-            holder = holder.parent
-    bounds = best
-    while bounds and bounds.tag not in ARTICLE_TAGS:
-        bounds = bounds.parent
-    best = bounds or best  # the page itself says where the article begins and ends
-
-    def kept(element: _Element) -> bool:
-        while element and element is not best and element.parent is not best.parent:
-            element = element.parent
-        if element is None or element is best:
-            return element is best
-        if bounds and element.tag not in ARTICLE_TAGS:
+    allowed = _judge(page)
+    blocks = [block for block in page.blocks if block[0].doubt <= allowed]
+    for element in page.elements:
+        element.total = 0.0
+    for holder, _, points in blocks:
+        # a paragraph's points go to the element around it, half of them one level up, and so on
+        (holder if holder.tag in CONTAINERS or not holder.parent or holder.tag == "body" else holder.parent).points += points
+        holder.total += points
+    for element in reversed(page.elements[1:]):
+        parent = element.parent
+        parent.points += element.points / 2
+        parent.total += element.total
+        parent.chars += element.chars
+        parent.linked += element.linked
+    best = max(page.elements, key=lambda element: element.points)
+    if best.article:  # the page itself says where the article begins and ends
+        while best.tag not in ARTICLE_TAGS:
+            best = best.parent
+    else:  # or an element around it takes its place, if other parts of that hold much text too
+        least, around = SIBLING_SHARE * best.total, best
+        while around.parent:
+            inner, around = around, around.parent
+            if around.total - inner.total >= least:
+                best = around
+    marked = best.tag in ARTICLE_TAGS
+
+    def beside(element: _Element) -> bool:
+        """Whether an element next to the best one belongs to the article."""
+        if marked and element.tag not in ARTICLE_TAGS:
             return False
-        return (element.linked < LINK_SHARE * element.chars and
-                (element.points >= SIBLING_SHARE * best.points
-                 or element.tag not in ("div", "section", *ARTICLE_TAGS)))
-
-    return "\n".join(text for holder, text, _ in page.blocks if best.parent is None or kept(holder))
+        return element.linked < LINK_SHARE * element.chars and (
+            element.points >= SIBLING_SHARE * best.points or element.tag not in CONTAINERS)
+
+    kept: dict[int, bool] = {id(page.elements[0]): best.parent is None}
+    for element in page.elements[1:]:
+        if element is best:
+            kept[id(element)] = True
+        elif element.parent is best.parent:
+            kept[id(element)] = beside(element)
+        elif element.parent is best and not marked and element.tag in (*CONTAINERS, "ul", "ol", "table"):
+            kept[id(element)] = not element.chars or element.linked < LINK_SHARE * element.chars  # else a menu
+        else:
+            kept[id(element)] = kept[id(element.parent)]
+    return "\n".join(text for holder, text, _ in blocks if kept[id(holder)])
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:

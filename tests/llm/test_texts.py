@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -63,6 +64,42 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+# made-up pages for the test: one article in many kinds of wrappers
+PARTS = "<h1>T</h1>" + "".join(f"<p>Part {i}, with some words, and more of them so that it has a length.</p>" for i in range(6))
+MENU, FOOTER = "<nav><ul><li><a href=a>Home</a><li><a href=b>News</a></ul></nav>", "<footer>f</footer>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<body>{MENU}<form action=x><input><div>{PARTS}</div></form>{FOOTER}",
+    f"<form>{MENU}<div><article>{PARTS}</article></div>{FOOTER}</form>",
+    *[f"<body>{MENU}<div class='{name}'><div>{PARTS}</div></div>{FOOTER}"
+      for name in ("has-sidebar", "no-sidebar", "content-sidebar-wrap", "widget", "sidebar")],
+    *[f"<body>{MENU}<article class='post {name}'>{PARTS}</article>{FOOTER}" for name in ("comments-open", "category-social")],
+    f"<body>{MENU.replace('</nav>', '')}<div>{PARTS}</div>{FOOTER}</body>",
+    f"<body><div>{PARTS}</div><div id=comments>{PARTS * 4}</div>",
+    f"<div>{PARTS}<div class=comment-list>{PARTS * 4}</div></div>",
+    f"<div>{PARTS}</div><div class=left-sidebar><p>Aside, from it</p></div><div class='cookie-notice'>We use them.</div>"
+    "<form><p>Subscribe, please</p><input></form>",
+])
+def test_article_in_its_wrappers(page):
+    assert main_text(page) == main_text(f"<article>{PARTS}</article>") and main_text(page).count("\n") == 6
+
+
+def test_article_in_several_parts():
+    parts = "<div><h2>A</h2><p>One, two, three.</p></div><div><h2>B</h2>" + PARTS[10:] + "</div><div><h2>C</h2><p>Four, five.</p></div>"
+    for page in (f"{MENU}<div>{parts}</div>{FOOTER}", f"<body>{MENU}{parts}{FOOTER}"):
+        text = main_text(page)
+        assert text.startswith("A\nOne, two, three.\nB\nPart 0") and text.endswith("\nC\nFour, five.")
+
+
+@pytest.mark.parametrize("page", ["<div>" * 50_000 + "deep", "<p><table><td>" * 5000 + "<div>" * 40_000 + "deep",
+                                  "<b>" * 50_000 + "<p>deep"])
+def test_deep_pages_take_little_time(page):
+    start = time.process_time()
+    assert main_text(page) == "deep"
+    assert time.process_time() - start < 3
+
+
 def test_main_text_is_whole_and_rows_stay(spark):
     words = [prose(i, 30) for i in range(400)]
     page = "<body><aside>x</aside><article>" + "".join(f"<p>{w}</p>" for w in words) + "</article>"
