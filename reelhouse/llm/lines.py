@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from reelhouse.llm.tables import as_row, sized, stored
 
 
-def _keys(text: Column) -> Column:
-    """A hash of each line without the spaces around it; 0 for blank lines."""
-    return F.transform(F.split(text, "\n"), lambda line: F.when(F.trim(line) == "", F.lit(0))
-                       .otherwise(F.xxhash64(F.trim(line))))
+def _key(line: Column) -> Column:
+    """A hash of the line without the white space around it; 0 for blank lines."""
+    inner = F.trim(line, F.lit(" \t\r\v\f"))
+    return F.when(inner == "", F.lit(0)).otherwise(F.xxhash64(inner))
 
 
 def common_lines(pages: DataFrame, text: str, host: str, ratio: float, min_pages: int) -> DataFrame:
@@ -19,7 +19,7 @@ def common_lines(pages: DataFrame, text: str, host: str, ratio: float, min_pages
 
     Pages of a host with the same lines count as one, so copies alone don't make a line common. A
     host with pages of n lines on average has fewer than n / ratio of them."""
-    lines = F.array_remove(F.array_distinct(_keys(F.col(text))), 0)
+    lines = F.array_remove(F.array_distinct(F.transform(F.split(text, "\n"), _key)), 0)
     different = stored(pages.select(F.col(host).alias("host"), lines.alias("lines")).distinct())
     total = different.groupBy("host").agg(F.count(F.lit(1)).alias("total"))
     seen = (different.select("host", F.explode("lines").alias("line"))
@@ -31,18 +31,17 @@ def common_lines(pages: DataFrame, text: str, host: str, ratio: float, min_pages
 
 
 def drop_site_lines(pages: DataFrame, text: str = "text", host: str = "source", ratio: float = 0.05,
-                    min_pages: int = 3) -> DataFrame:
+                    min_pages: int = 2) -> DataFrame:
     """Drop from each text the lines that over `ratio` of its host's pages hold, `min_pages` at least.
 
-    Copies count as one page. The minimum only keeps the ratio from judging lines on one or two pages.
-    Lines are compared without the spaces around them; blank lines stay. A text of nothing but such
+    Copies count as one page. The minimum only keeps the ratio from judging lines on a single page. Lines are
+    compared without the white space around them; blank lines stay. A text of nothing but such
     lines becomes empty. Null hosts are one host; a null text stays null. All rows and columns stay,
     the text among them, and `dropped_lines` is added or replaced.
     """
     common = sized(stored(common_lines(pages, text, host, ratio, min_pages)), rows=10_000)
     rows = pages.select(as_row(pages), F.col(host).alias("host"), F.col(text).alias("text"))
-    own = F.filter(F.split("a.text", "\n"), lambda line: ~F.array_contains(
-        "lines", F.xxhash64(F.trim(line))))
+    own = F.filter(F.split("a.text", "\n"), lambda line: ~F.array_contains("lines", _key(line)))
     found = (rows.alias("a").join(common.alias("b"), F.expr("a.host <=> b.host"), "left")
              .select("row", F.col("a.text").alias("old"), F.when(F.col("lines").isNotNull(), own)
                      .alias("own")))

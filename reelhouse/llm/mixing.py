@@ -58,12 +58,17 @@ def shuffled_number(number: Column, count: Column, seed: Column) -> Column:
     return F.aggregate(F.array(*map(F.lit, range(ROUNDS))), number.cast("long"), swap)
 
 
+def _bucket() -> Column:
+    """The size counts too, so documents without a key, or with one key, are spread as well."""
+    return F.pmod(F.xxhash64("key", "size"), F.lit(BUCKETS))
+
+
 def _in_order(docs: DataFrame, size: Column, source: str, key: str) -> DataFrame:
     """Each document's place in its bucket and the words before it there."""
     rows = docs.select(as_row(docs), F.col(source).alias("source"), F.col(key).alias("key"),
                        size.alias("size"))
     bucket = Window.partitionBy("source", "bucket").orderBy("key", "size")
-    return (rows.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(BUCKETS)))
+    return (rows.withColumn("bucket", _bucket())
             .withColumn("place", F.row_number().over(bucket))
             .withColumn("before", F.sum("size").over(bucket.rowsBetween(
                 Window.unboundedPreceding, 0)) - F.col("size")))
@@ -72,7 +77,7 @@ def _in_order(docs: DataFrame, size: Column, source: str, key: str) -> DataFrame
 def _buckets(facts: DataFrame, block: int) -> DataFrame:
     """For each source and bucket, where it begins in the source's stream and what the source gives:
     whole blocks, full turns and the words of the last turn. BUCKETS rows a source at most."""
-    words = facts.groupBy("source", F.pmod(F.xxhash64("key"), F.lit(BUCKETS)).alias("bucket")) \
+    words = facts.groupBy("source", _bucket().alias("bucket")) \
         .agg(F.sum("size").alias("words"))
     sizes = words.groupBy("source").agg(F.sum("words").alias("source_size"))
     stream = Window.partitionBy("source").orderBy("bucket")
@@ -86,10 +91,13 @@ def _buckets(facts: DataFrame, block: int) -> DataFrame:
 
 
 def _slots(buckets: DataFrame, block: int, shard: int, seed: int) -> DataFrame:
-    """One row for each block the mix takes: the block's number, how many of its words, the shard."""
-    shards = F.greatest(F.ceil(F.sum("words").over(Window.partitionBy()) / (block * shard)), F.lit(1))
+    """One row for each block the mix takes: the block's number, how many of its words, the shard.
+
+    Slots grow with the corpus, so the few buckets are first spread over all tasks."""
+    shards = F.greatest(F.ceil(buckets.select(F.sum("words")).scalar() / (block * shard)), F.lit(1))
+    tasks = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     first, last = F.ceil(F.col("begin") / block), F.ceil((F.col("begin") + F.col("words")) / block) - 1
-    slots = (buckets.withColumn("shards", shards).where((F.col("words") > 0) & (last >= first))
+    slots = (buckets.repartition(tasks, "source", "bucket").withColumn("shards", shards).where((F.col("words") > 0) & (last >= first))
              .withColumn("slot", F.explode(F.sequence(first, last)))
              .withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns")))))
     # the short block at the end of a stream keeps its place, so the others fill whole slots

@@ -49,6 +49,21 @@ def _cut(text: Column, room: int) -> Column:
     return F.transform(starts, lambda at: F.array_join(F.slice(words, at, room), ""))
 
 
+def _windows(batches: Iterator[tuple[pd.Series, ...]], window: int) -> Iterator[pd.DataFrame]:
+    """The rows of all batches, `window` at a time, however many a batch has."""
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(pd.concat(batch, axis=1, keys=range(len(batch))))
+        rows += len(waiting[-1])
+        if rows >= window:
+            together = pd.concat(waiting, ignore_index=True)
+            whole = rows - rows % window
+            yield from (together[at:at + window] for at in range(0, whole, window))
+            waiting, rows = [together[whole:]], rows - whole
+    if rows:
+        yield pd.concat(waiting, ignore_index=True)
+
+
 def pack_documents(docs: DataFrame, size: Column, group: Column, text: str = "text",
                    source: str = "source", room: int = 2048, window: int = 4096,
                    key: str = "doc_id") -> DataFrame:
@@ -58,7 +73,7 @@ def pack_documents(docs: DataFrame, size: Column, group: Column, text: str = "te
     `room` words are cut into parts of `room`, and their other columns repeated. `place` is the
     position of a part's first word in its sequence. Null sources are one source, null groups one
     group. Parts are spread over the tasks, and put in order there, by a hash of `key`, text and part
-    number: however the rows are stored, each task sees a mix of all sources. It packs up to `window`
+    number: however the rows are stored, each task sees a mix of all sources. It packs `window`
     parts at a time, which bounds memory; no sequence spans two windows. Columns that have the names
     of the new ones are replaced.
     """
@@ -78,15 +93,11 @@ def pack_documents(docs: DataFrame, size: Column, group: Column, text: str = "te
     @F.pandas_udf("sequence_id long, place long")
     def packed(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         first = TaskContext.get().partitionId() << 33
-        for sizes, sources, groups in batches:
-            places: list[tuple[int, int]] = []
-            for at in range(0, len(sizes), window):
-                part = slice(at, at + window)
-                found = pack(sizes[part].tolist(), pd.factorize(sources[part])[0].tolist(),
-                             pd.factorize(groups[part])[0].tolist(), room)
-                places += [(first + number, place) for number, place in found]
-                first += 1 + max(number for number, _ in found)
-            yield pd.DataFrame(places, columns=["sequence_id", "place"], dtype="int64")
+        for part in _windows(batches, window):
+            found = pack(part[0].tolist(), pd.factorize(part[1])[0].tolist(), pd.factorize(part[2])[0].tolist(), room)
+            yield pd.DataFrame([(first + number, place) for number, place in found],
+                               columns=["sequence_id", "place"], dtype="int64")
+            first += 1 + max(number for number, _ in found)
 
     # places depend on the order of the rows, which Spark may drop for a deterministic function
     placed = mixed.select("row", "text", "words",

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from reelhouse.llm import mixing
 from reelhouse.llm.components import connected_components
 from reelhouse.llm.lines import drop_site_lines
 from reelhouse.llm.mixing import mix_sources, mixed_texts, shuffled_number, source_targets
@@ -108,6 +109,12 @@ def test_site_lines_go_from_small_sites_too(spark):
         assert r.text == (own + copies)[r.doc_id].replace("Accept all\n", "")
 
 
+def test_lines_of_windows_files_and_of_sites_with_two_pages(spark):
+    texts = [f"{prose(i, 9)}\r\n\r\n Accept all\t\r\n\r\n{prose(100 + i, 5)}" for i in range(2)]
+    rows = drop_site_lines(documents(spark, texts, sources=1).where("source IS NOT NULL")).collect()
+    assert {r.text for r in rows} == {text.replace(" Accept all\t\r\n", "") for text in texts}
+
+
 def test_short_pages_lose_long_footers(spark):
     footer = prose(900, 30) + "\n" + prose(901, 30)
     own = [prose(i, 4) for i in range(20)] + [""]
@@ -167,6 +174,16 @@ def test_mix_reaches_its_targets(spark):
     assert mixed_texts(docs.limit(0), size).count() == 0
 
 
+def test_slots_of_the_mix_are_spread_over_tasks(spark):
+    docs = documents(spark, [prose(i, 30) for i in range(300)]).select(
+        "source", F.lit(None).cast("long").alias("key"), F.length("text").cast("long").alias("size"))
+    buckets = mixing._buckets(docs.where("size > 0"), 16).checkpoint()
+    assert buckets.count() > 50  # though all keys are null
+    slots = mixing._slots(buckets, 16, 64, 7)
+    assert slots.select(F.spark_partition_id()).distinct().count() > 4
+    assert "Window" not in slots._jdf.queryExecution().executedPlan().toString()
+
+
 def test_best_fit_takes_the_tightest_free_sequence():
     # 7 and 6 open two sequences; 3 fits the first exactly; 4 may not join its own source there
     assert pack([7, 6, 3, 4], [0, 1, 2, 1], [0, 1, 2, 3], 10) == [(0, 0), (1, 0), (0, 7), (2, 0)]
@@ -194,6 +211,17 @@ def test_packing_keeps_every_word_and_every_rule(spark):
     assert pack_documents(docs.limit(0), word_count(F.col("text")), copies).count() == 0
 
 
+def test_sequences_do_not_depend_on_batches(spark):
+    docs = documents(spark, [prose(i, 9 + i % 50) for i in range(300)], sources=40).repartition(1).checkpoint()
+    results = []
+    for rows in (7, 64, 10_000):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+        packed = pack_documents(docs, word_count(F.col("text")), F.col("doc_id"), room=100, window=64)
+        results.append(Counter(packed.select("doc_id", "text", "sequence_id", "place").collect()))
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert results[0] == results[1] == results[2]
+
+
 def test_rows_stored_by_source_fill_sequences(spark):
     rows = [(i, prose(i, 20), f"s{i // 100}") for i in range(800)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1)
