@@ -1,10 +1,10 @@
 """Near-duplicate texts by SimHash fingerprints.
 
 Two fingerprints with at most t differing bits are found by the pigeonring principle. The 64 bits
-are cut into t + 1 segments in a ring. In one direction of the ring there is a segment from which on
-the differences of the first 1, 2, 3 ... segments stay within 1, 2, 3 ... shares of t / (t + 1). The
-first such segment is then equal, which is the join key; the longer chains drop most candidates
-before all bits are compared.
+are cut into m = 4t + 1 segments in a ring. In one direction of the ring there is a segment from which on
+the differences of the first 1, 2, 3 ... segments stay within 1, 2, 3 ... shares of t / m. Four shares are
+less than one bit, so the first four segments of that chain are equal: they are the join key. The longer
+chains drop most candidates before all bits are compared.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from reelhouse.llm.components import connected_components
 from reelhouse.llm.tables import as_row, stored
 
 BITS = 64
-# Fingerprints that share a segment are compared in pairs up to this number; beyond it, all links
+EQUAL = 4  # segments at the start of a chain that have no difference
+# Fingerprints that share a key are compared in pairs up to this number; beyond it, all links
 # among them are found through the fingerprints halfway between two of them.
 PAIRED = 64
 
@@ -50,24 +51,26 @@ def add_fingerprints(docs: DataFrame, text: str = "text", shingle: int = 3,
     return docs.withColumn(name, marked(F.col(text)))
 
 
-def _segments(max_bits: int) -> list[int]:
-    """Masks of the ring's segments."""
-    edges = [BITS * i // (max_bits + 1) for i in range(max_bits + 2)]
-    return [_signed((1 << high) - (1 << low)) for low, high in zip(edges, edges[1:])]
+def _chains(max_bits: int) -> list[list[int]]:
+    """For each segment of the ring, masks of the chains from it on that may have 0, 1 ... `max_bits`
+    differences, the longest for each number."""
+    count = EQUAL * max_bits + 1
+    edges = [BITS * i // count for i in range(count + 1)]
+    ring = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])] * 2
+    lengths = [max(n for n in range(1, count + 1) if n * max_bits // count == bits) for bits in range(max_bits + 1)]
+    return [[_signed(sum(ring[first:first + length])) for length in lengths] for first in range(count)]
 
 
 def _signed(bits: int) -> int:
     return bits - (1 << BITS) if bits >> (BITS - 1) else bits
 
 
-def _in_chain(a: str, b: str, first: int, max_bits: int) -> Column:
+def _in_chain(a: str, b: str, first: str, max_bits: int) -> Column:
     """Whether differences from segment `first` on stay within their budgets, the full check last."""
-    masks = _segments(max_bits)
-    ring, close, covered = masks[first:] + masks[:first], F.lit(True), 0
-    for length, mask in enumerate(ring, 1):
-        covered |= mask
-        differing = F.bit_count(F.col(a).bitwiseXOR(F.col(b)).bitwiseAND(F.lit(covered)))
-        close = close & (differing <= length * max_bits // len(masks))
+    close = F.lit(True)
+    for bits, masks in enumerate(zip(*_chains(max_bits))):
+        within = F.get(F.array(*map(F.lit, masks)), F.col(first))
+        close = close & (F.bit_count(F.col(a).bitwiseXOR(F.col(b)).bitwiseAND(within)) <= bits)
     return close
 
 
@@ -91,17 +94,14 @@ def link_fingerprints(points: DataFrame, max_bits: int, paired: int = PAIRED) ->
     """Pairs (a, b) that connect all distinct `fp` of `points` with at most `max_bits` differing bits.
 
     Every two such fingerprints end up in one component of the links, and no others do."""
-    keys = F.array(*[F.struct(F.lit(i).alias("segment"), F.col("fp").bitwiseAND(F.lit(mask))
-                              .alias("value")) for i, mask in enumerate(_segments(max_bits))])
+    keys = F.array(*[F.struct(F.lit(i).alias("segment"), F.col("fp").bitwiseAND(F.lit(masks[0]))
+                              .alias("value")) for i, masks in enumerate(_chains(max_bits))])
     entries = points.select("fp", F.explode(keys).alias("key"))
     counts = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = stored(entries.join(counts, "key"))
     few = shared.where(F.col("n") <= paired).select("key", "fp")
-    chains = F.lit(False)
-    for i in range(max_bits + 1):
-        chains = chains | ((F.col("key.segment") == i) & _in_chain("a", "b", i, max_bits))
     pairs = (few.withColumnRenamed("fp", "a").join(few.withColumnRenamed("fp", "b"), "key")
-             .where("a < b").where(chains).select("a", "b"))
+             .where("a < b").where(_in_chain("a", "b", "key.segment", max_bits)).select("a", "b"))
     many = shared.where(F.col("n") > paired).select("fp").distinct()
     halfway = many.select("fp", F.explode(_halfway(F.col("fp"), max_bits)).alias("point"))
     # every fingerprint around a point is linked to the least one there, not to all others
