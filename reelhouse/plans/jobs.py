@@ -29,7 +29,7 @@ from reelhouse.functions.parse import (
     parse_score as _parse_score,
     parse_start_year as _parse_start_year,
 )
-from reelhouse.plans import analyses, changes, mining, nightly, pipeline, polled, quality, reports, running
+from reelhouse.plans import analyses, changes, credits, mining, nightly, pipeline, polled, quality, reports, running
 from reelhouse.plans import clean as clean_plan
 from reelhouse.plans import model
 from reelhouse.session import warehouse_root
@@ -562,3 +562,8 @@ def incremental_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
         running.start_sums(exports, root, signature)
     running.apply_changes(exports, title_updates(spark, data_dir), root)
     return running.running_aggregates(spark, root)
+
+
+def build_credits_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people behind the titles, with their titles per role and average rating."""
+    return credits.store_credits(raw_exports(spark, data_dir), warehouse_root(spark, data_dir) + "_credits")

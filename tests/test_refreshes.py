@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.catalogue import CATALOGUE_COLUMNS
-from reelhouse.plans import changes, jobs, nightly, polled, running
+from reelhouse.plans import changes, credits, jobs, nightly, polled, running
 from reelhouse.session import new_run_dir
 from reelhouse.sources import event_log
 from reelhouse.sources.warehouse import open_warehouse
@@ -187,3 +187,16 @@ def test_scores_at_versions_of_a_title_with_most_polls(spark):
         rated = [float(p[3]) for p in known if p[3] != "N/A"]
         votes = 1000.0 if title == "cold" and known else None
         assert got[update_id] == (known[-1][0] if known else None, rated[-1] if rated else None, votes)
+
+
+def test_titles_are_linked_to_people_by_role(spark):
+    # made-up credits for the test
+    rows = [("t1", "Ann, Bo", "Ann", "Cy,Ann , N/A", "7.0"), ("t1", "Ann", None, "", "8.0"), (None, "Bo", "", "Bo", "N/A"),
+            ("t2", "N/A", None, "Cy, Cy", "5.0")]
+    exports = spark.createDataFrame(rows, "imdb_id string, director string, writer string, actors string, imdb_rating string")
+    root = new_run_dir(spark, "credits_test")
+    people = {tuple(r) for r in credits.store_credits(exports, root).collect()}
+    assert people == {(1, "Ann", 2, 1, 1, 7.5), (2, "Bo", 2, 0, 1, 7.0), (3, "Cy", 0, 0, 2, 6.0)}
+    links = {tuple(r) for r in open_warehouse(spark, root, False)["title_people"].collect()}
+    assert links == {("t1", 1, "director"), ("t1", 1, "writer"), ("t1", 1, "actors"), ("t1", 2, "director"),
+                     ("t1", 3, "actors"), ("t2", 3, "actors")}
