@@ -8,6 +8,7 @@ event id), and results depend on event time and id, never on arrival order.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -165,6 +166,40 @@ def title_version_history(feed: DataFrame) -> DataFrame:
                     "title", "type", "added_at"))
 
 
+def title_change_log(exports: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every field that an upsert of the change feed changed, with the texts before and after.
+
+    An upsert is compared with the title's previous one, by changed_at, then update_id; the first one with
+    all export rows of its title, and not at all if there are none. A text counts as changed if it is in none
+    of them; missing markers count as null. `old_values` holds the distinct texts before, in order. As in
+    `title_version_history`, events meet their predecessor by number, not in a window per title.
+    """
+    texts = [c for c in CATALOGUE_COLUMNS if c != "imdb_id"]
+    upserts = dedup_events(feed.where((F.col("action") == "upsert") & F.col("imdb_id").isNotNull())).select(
+        "update_id", "imdb_id", "changed_at", *[null_if_marker(c).alias(c) for c in texts])
+    numbered = number_rows(upserts, [F.col("imdb_id"), F.col("changed_at"), F.col("update_id")], "_pos")
+
+    def before(values: Callable[[str], Column], missing: Callable[[str], Column]) -> Column:
+        return F.array(*[F.struct(values(c).alias("texts"), missing(c).alias("missing")) for c in texts]).alias("_before")
+
+    previous = numbered.select((F.col("_pos") + 1).alias("_pos"), F.col("imdb_id").alias("_id"), before(
+        lambda c: F.array_compact(F.array(c)), lambda c: F.col(c).isNull()))
+    exported = exports.select("imdb_id", *[null_if_marker(c).alias(c) for c in texts]).groupBy("imdb_id").agg(before(
+        lambda c: F.array_sort(F.collect_set(c)), lambda c: F.bool_or(F.col(c).isNull())))
+    linked = numbered.join(previous, "_pos", "left")
+    follows = F.col("_id").eqNullSafe(F.col("imdb_id"))
+    compared = linked.where(follows).drop("_id", "_pos").unionByName(
+        linked.where(~follows).drop("_id", "_pos", "_before").join(exported, "imdb_id"))
+
+    fields = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col("_before")[i]["texts"].alias("old_values"),
+                                F.col("_before")[i]["missing"].alias("missing"), F.col(c).alias("new_value"))
+                       for i, c in enumerate(texts)])
+    changed = F.filter(fields, lambda f: F.when(f["new_value"].isNull(), ~f["missing"])
+                       .otherwise(~F.array_contains(f["old_values"], f["new_value"])))
+    return (compared.select("update_id", "imdb_id", "changed_at", F.explode(changed).alias("field"))
+            .select("update_id", "imdb_id", "changed_at", "field.column_name", "field.old_values", "field.new_value"))
+
+
 def rating_drift(polls: DataFrame) -> DataFrame:
     """Per title: rating and votes at its first and latest poll where each parses, their
     change, and the polls between them.

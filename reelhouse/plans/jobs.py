@@ -567,3 +567,13 @@ def incremental_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_credits_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people behind the titles, with their titles per role and average rating."""
     return credits.store_credits(raw_exports(spark, data_dir), warehouse_root(spark, data_dir) + "_credits")
+
+
+def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten titles that have most people, then genres, in common with each title."""
+    return credits.similar_titles(raw_exports(spark, data_dir))
+
+
+def title_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field changed by the change feed, with the texts before and after."""
+    return changes.title_change_log(raw_exports(spark, data_dir), title_updates(spark, data_dir))
