@@ -1,7 +1,8 @@
 """Search of many query vectors against all vectors, in blocks that fit one task.
 
-Queries and candidates are dealt to blocks, and each pair of blocks is searched by itself. Equal
-vectors are searched once: only the first few of them by key can reach any result.
+Candidates are dealt to blocks and sent once. Each block stays in the memory of one task while all
+queries pass through it, so a query is sent once to each block. Equal vectors are searched once: only
+the first few of them by key can reach any result.
 """
 
 from __future__ import annotations
@@ -10,13 +11,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.tables import stored
 
-QUERIES = 2048  # in a block
-CANDIDATES = 16_384  # in a block
+CANDIDATES = 32_768  # in a block, about
+WORTHWHILE = 4096  # candidates that are worth a task of their own while there are idle ones
 TWIN = ("twin_a", "twin_b")  # two hashes that equal vectors share
 
 
@@ -38,6 +41,36 @@ def matrix(rows: pd.Series, width: int = 0) -> np.ndarray:
     return np.stack([np.pad(v, (0, width - len(v))) for v in rows])
 
 
+def through_blocks(asked: DataFrame, given: DataFrame, blocks: int, schema: str,
+                   find: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]) -> DataFrame:
+    """The rows of `find(some of asked, a block of given)` for all rows of `asked` and each block.
+
+    `given` has a column `row` that deals its rows to `blocks` blocks. Each is sent to one task and held
+    there; the rows of `asked` follow a batch at a time. `schema` has columns of type long and double.
+    """
+    left, right = asked.columns, given.columns
+    types = {"long": pa.int64(), "double": pa.float64()}
+    out = pa.schema([(name, types[kind]) for name, kind in map(str.split, schema.split(","))])
+    dealt = given.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int")).withColumn("asks", F.lit(False))
+    copied = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumn("asks", F.lit(True))
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, block = [], None
+        for batch in batches:
+            asks = batch.column("asks")
+            if block is None:
+                held.append(batch.filter(pc.invert(asks)).select(right))
+            queries = batch.filter(asks).select(left)
+            if queries.num_rows:  # they come last, so the block is complete
+                if block is None:
+                    block = pa.Table.from_batches(held).to_pandas()
+                    held.clear()
+                yield pa.RecordBatch.from_pandas(find(queries.to_pandas(), block), schema=out, preserve_index=False)
+
+    return (dealt.unionByName(copied, allowMissingColumns=True).repartitionById(blocks, "block")
+            .sortWithinPartitions("asks").mapInArrow(each, schema))
+
+
 def search(rows: DataFrame, is_query: Column, k: int, score_type: str,
            find: Callable[[pd.DataFrame, pd.DataFrame], Iterator[tuple[np.ndarray, np.ndarray]]],
            probes: Column | None = None, labels: Column | None = None) -> DataFrame:
@@ -56,16 +89,9 @@ def search(rows: DataFrame, is_query: Column, k: int, score_type: str,
     first = Window.partitionBy(*TWIN).orderBy(F.col("key").asc_nulls_last(), "row")
     given = (rows.select("*", *twin).withColumn("n", F.row_number().over(first)).where(F.col("n") <= k + 1)
              .select("row", "key", "vector", (F.lit(None) if labels is None else labels).alias("labels")))
-    total = rows.agg(F.count_if(is_query), F.count(F.lit(1))).first()
-    q_blocks, c_blocks = -(-total[0] // QUERIES) or 1, -(-total[1] // CANDIDATES) or 1
-
-    def each(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-
-    left = asked.withColumn("q", F.pmod(F.xxhash64(*TWIN), F.lit(q_blocks)).cast("int")) \
-        .withColumn("c", each(c_blocks))
-    right = given.withColumn("c", F.pmod(F.xxhash64("row"), F.lit(c_blocks)).cast("int")) \
-        .withColumn("q", each(q_blocks))
+    count = rows.count()
+    idle = min(rows.sparkSession.sparkContext.defaultParallelism, -(-count // WORTHWHILE))
+    blocks = max(-(-count // CANDIDATES), idle, 1)
 
     def best(asked: pd.DataFrame, given: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -79,9 +105,8 @@ def search(rows: DataFrame, is_query: Column, k: int, score_type: str,
                     "score": scores[order]}))
         return pd.concat(out) if out else pd.DataFrame(columns=[*TWIN, "row", "vec_id", "score"])
 
-    found = (left.groupBy("q", "c").cogroup(right.groupBy("q", "c"))
-             .applyInPandas(best, f"{TWIN[0]} long, {TWIN[1]} long, row long, vec_id long, "
-                                  f"score {score_type}"))
+    found = through_blocks(asked, given, blocks, f"{TWIN[0]} long, {TWIN[1]} long, row long, vec_id long, "
+                                                 f"score {score_type}", best)
     ranked = Window.partitionBy("q.row", "q.key").orderBy(
         F.col("score").desc(), F.col("vec_id").asc_nulls_last(), "f.row")
     return (queries.alias("q").join(found.alias("f"), list(TWIN)).where("q.row != f.row")

@@ -39,25 +39,35 @@ def answers(found):
 
 def test_exact_search(spark, monkeypatch):
     monkeypatch.setattr(blocks, "CANDIDATES", 100)
-    monkeypatch.setattr(blocks, "QUERIES", 7)
     vectors = made(360)
     whole = np.floor(vectors.astype(float) * 1024).astype(int)
     got = answers(top_inner_products(table(spark, vectors), F.col("key") % 10 == 0))
     assert got == {q: best(range(360), (whole @ whole[q]).tolist(), q, 10) for q in range(0, 360, 10)}
 
 
+def test_candidates_are_sent_once_and_queries_once_to_each_block(spark):
+    def pairs(asked, given):
+        return asked.merge(given, how="cross").assign(least=given["row"].min())
+
+    found = blocks.through_blocks(spark.range(30).toDF("query"), spark.range(5000).toDF("row"), 7,
+                                  "query long, row long, least long", pairs)
+    row = found.groupBy("row").agg(F.count("*").alias("n"), F.count_distinct("least").alias("blocks"))
+    assert [tuple(r) for r in row.groupBy("n", "blocks").count().collect()] == [(30, 1, 5000)]
+    assert found.select("least").distinct().count() == 7
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
-    vectors = [[1, 0], [1, 0], [0, 0], None, [None, 1], [nan, 1], [inf, 1], [-1, 0], [1], [1, 0]]
-    ids = [0, 3, 2, 4, 5, 6, 7, 8, 9, 0]
+    vectors = [[1, 0], [1, 0], [0, 0], None, [None, 1], [nan, 1], [inf, 1], [-1, 0], [1], [1, 0], [-2, 0]]
+    ids = [0, 3, 2, 4, 5, 6, 7, 8, 9, 0, None]
     rows = top_inner_products(table(spark, vectors, ids), F.col("key") == 0).collect()
     one = 1024 * 1024
     # both rows with id 0 ask, and each finds the other
     assert sorted((r["rank"], r.vec_id, r.score) for r in rows) == sorted(
-        2 * [(1, 0, one), (2, 3, one), (3, 9, one), (4, 2, 0), (5, 8, -one)])
+        2 * [(1, 0, one), (2, 3, one), (3, 9, one), (4, 2, 0), (5, 8, -one), (6, None, -2 * one)])
     near = nearest_vectors(table(spark, vectors, ids), F.col("key") == 0, share=1.0).collect()
     assert sorted((r["rank"], r.vec_id, r.score) for r in near) == sorted(
-        2 * [(1, 0, 1.0), (2, 3, 1.0), (3, 9, 1.0), (4, 8, -1.0)])
+        2 * [(1, 0, 1.0), (2, 3, 1.0), (3, 9, 1.0), (4, 8, -1.0), (5, None, -2.0)])
     for search in (top_inner_products, nearest_vectors):
         assert search(table(spark, []), F.col("key") == 0).count() == 0
 
