@@ -16,10 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.tables import stored
-from reelhouse.llm.vectors import matrix, usable
+from reelhouse.llm.vectors import block_count, matrix, through_blocks, usable
 
-ANCHORS = 16_384  # in a block
-CANDIDATES = 8192  # in a block
 TOGETHER = 64  # anchors whose tables are in memory at a time
 
 
@@ -61,19 +59,11 @@ def _first(scores: np.ndarray, count: int) -> np.ndarray:
     return places[np.argsort(-scores[places], kind="stable")[:count]]
 
 
-def _search(anchors: DataFrame, candidates: DataFrame, blocks: tuple[int, int], same: bool, schema: str,
+def _search(anchors: DataFrame, candidates: DataFrame, blocks: int, same: bool, schema: str,
             pick: Callable[[pd.Series, np.ndarray, pd.DataFrame], Iterator[tuple]]) -> DataFrame:
     """What `pick(anchor, scores, candidates)` yields for each anchor and block of candidates.
 
-    It gets the candidates with the anchor's label or, unless `same`, those with another one, by key. An
-    anchor is sent to every block of candidates, and a candidate to every block of anchors."""
-    def each(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-
-    left = anchors.toDF(*anchors.columns) \
-        .withColumn("a", F.pmod(F.xxhash64("row"), F.lit(blocks[0])).cast("int")).withColumn("c", each(blocks[1]))
-    right = candidates.withColumn("c", F.pmod(F.xxhash64("row"), F.lit(blocks[1])).cast("int")) \
-        .withColumn("a", each(blocks[0]))
+    It gets the candidates with the anchor's label or, unless `same`, those with another one, by key."""
     columns = [part.split()[0] for part in schema.split(", ")]
 
     def found(asked: pd.DataFrame, given: pd.DataFrame) -> pd.DataFrame:
@@ -96,7 +86,7 @@ def _search(anchors: DataFrame, candidates: DataFrame, blocks: tuple[int, int],
                     out += pick(anchor, row.astype("int64"), fitting)
         return pd.DataFrame(out, columns=columns)
 
-    return left.groupBy("a", "c").cogroup(right.groupBy("a", "c")).applyInPandas(found, schema)
+    return through_blocks(anchors, candidates, blocks, schema, found)
 
 
 def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, negatives: int = 10,
@@ -118,8 +108,7 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int =
     rows = usable(named.select(names, F.col(vector).alias("vector")), "key", "vector") \
         .select("row", "key.key", "key.label", whole.alias("vector"))
     anchors = rows.where(is_anchor)
-    total = rows.agg(F.count_if(is_anchor), F.count(F.lit(1))).first()
-    blocks = -(-total[0] // ANCHORS) or 1, -(-total[1] // CANDIDATES) or 1
+    blocks = block_count(rows)
 
     def nearest(anchor: pd.Series, scores: np.ndarray, given: pd.DataFrame) -> Iterator[tuple]:
         for at in _first(scores, positives + 1):  # the anchor itself may be among them

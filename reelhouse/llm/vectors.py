@@ -41,6 +41,12 @@ def matrix(rows: pd.Series, width: int = 0) -> np.ndarray:
     return np.stack([np.pad(v, (0, width - len(v))) for v in rows])
 
 
+def block_count(rows: DataFrame) -> int:
+    """Blocks for these candidates: few, as queries are copied to each, but enough to keep all cores busy."""
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    return max(-(-count // CANDIDATES), min(cores, -(-count // WORTHWHILE)), 1)
+
+
 def through_blocks(asked: DataFrame, given: DataFrame, blocks: int, schema: str,
                    find: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]) -> DataFrame:
     """The rows of `find(some of asked, a block of given)` for all rows of `asked` and each block.
@@ -89,10 +95,6 @@ def search(rows: DataFrame, is_query: Column, k: int, score_type: str,
     first = Window.partitionBy(*TWIN).orderBy(F.col("key").asc_nulls_last(), "row")
     given = (rows.select("*", *twin).withColumn("n", F.row_number().over(first)).where(F.col("n") <= k + 1)
              .select("row", "key", "vector", (F.lit(None) if labels is None else labels).alias("labels")))
-    count = rows.count()
-    idle = min(rows.sparkSession.sparkContext.defaultParallelism, -(-count // WORTHWHILE))
-    blocks = max(-(-count // CANDIDATES), idle, 1)
-
     def best(asked: pd.DataFrame, given: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(asked) and len(given):
@@ -105,7 +107,7 @@ def search(rows: DataFrame, is_query: Column, k: int, score_type: str,
                     "score": scores[order]}))
         return pd.concat(out) if out else pd.DataFrame(columns=[*TWIN, "row", "vec_id", "score"])
 
-    found = through_blocks(asked, given, blocks, f"{TWIN[0]} long, {TWIN[1]} long, row long, vec_id long, "
+    found = through_blocks(asked, given, block_count(rows), f"{TWIN[0]} long, {TWIN[1]} long, row long, vec_id long, "
                                                  f"score {score_type}", best)
     ranked = Window.partitionBy("q.row", "q.key").orderBy(
         F.col("score").desc(), F.col("vec_id").asc_nulls_last(), "f.row")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.llm import hard_negatives
+from reelhouse.llm import vectors as vectors_in_blocks
 from reelhouse.llm.hard_negatives import bit_planes, mine_hard_negatives, scores
 from tests.llm.test_vectors import made, table
 
@@ -37,8 +38,7 @@ def labelled(spark, vectors, labels):
 
 
 def test_equals_brute_force_over_several_blocks(spark, monkeypatch):
-    monkeypatch.setattr(hard_negatives, "CANDIDATES", 100)
-    monkeypatch.setattr(hard_negatives, "ANCHORS", 9)
+    monkeypatch.setattr(vectors_in_blocks, "CANDIDATES", 100)
     monkeypatch.setattr(hard_negatives, "TOGETHER", 4)
     vectors = made(360)
     labels = [0 if i % 3 else i % 5 for i in range(360)]
