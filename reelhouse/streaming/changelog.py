@@ -1,4 +1,9 @@
-"""Idempotent micro-batch changelog and running a stream to completion."""
+"""Idempotent micro-batch changelog and running a stream to completion.
+
+A changelog has a folder for each micro-batch. So that readers needn't go through all of them forever,
+`shorten_changelog` stores what they come to as one table beside it; readers take that table and the later
+batches. It is taken over in one commit, so a stopped run leaves the log as it was.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from reelhouse.sources.warehouse import commit, latest_commit, new_version, write_table
+
+LONGEST_TAIL = 100  # batches that readers fold before they are stored as one
+
 
 def batch_writer(path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
     """A foreachBatch function writing each batch to `<path>/batch_id=<n>`, replacing any
@@ -20,13 +29,37 @@ def batch_writer(path: str, prepare: Callable[[DataFrame], DataFrame] | None = N
 
 
 def read_changelog(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All committed batches of a changelog with their batch_id (empty if none yet)."""
+    """All committed batches of a changelog with their batch_id (empty if none yet). Batches that were
+    stored as one have the batch_id of the last of them."""
     try:
-        return spark.read.schema(schema + ", batch_id long").parquet(path)
+        log = spark.read.schema(schema + ", batch_id long").parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema + ", batch_id long")
+    folders = latest_commit(spark, _shortened(path))[1]
+    if not folders:
+        return log
+    stored = spark.read.parquet(f"{_shortened(path)}/{folders['rows']}")
+    through = stored.agg(F.max("batch_id")).first()[0]
+    return stored.unionByName(log.where(F.col("batch_id") > through))
+
+
+def _shortened(path: str) -> str:
+    return f"{path}_shortened"
+
+
+def shorten_changelog(spark: SparkSession, path: str, schema: str, fold: Callable[[DataFrame], DataFrame],
+                      longest: int = LONGEST_TAIL) -> None:
+    """Store the batches of a changelog as one table once there are more than `longest`.
+
+    `fold` reduces them to rows of the same schema that mean the same to readers."""
+    log = read_changelog(spark, path, schema)
+    batches, last = log.agg(F.count_distinct("batch_id"), F.max("batch_id")).first()
+    if batches > longest:
+        folder = new_version()
+        write_table(fold(log).withColumn("batch_id", F.lit(last).cast("long")), _shortened(path), folder)
+        commit(spark, _shortened(path), {"rows": folder})
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -8,6 +8,8 @@ which files or rows arrive, so late and redelivered rows are handled by the stat
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,8 +20,10 @@ from reelhouse.functions.parse import parse_added_date, parse_grouped_number, pa
 from reelhouse.streaming.changelog import (
     batch_writer,
     folder_stream,
+    latest_rows,
     read_changelog,
     run_available,
+    shorten_changelog,
 )
 
 UPDATE_SCHEMA = T.StructType(
@@ -40,6 +44,10 @@ _WINNER_SCHEMA = "imdb_id string, w struct<changed_at: timestamp, update_id: lon
     ", ".join(f"{c}: string" for c in TITLE_TEXT_COLUMNS) + ">"
 
 
+# Each batch holds the whole state of the titles it changed.
+_latest_state = partial(latest_rows, key="imdb_id")
+
+
 # -- current titles -------------------------------------------------------------------------
 
 def run_title_state(spark: SparkSession, source: str, state_dir: str,
@@ -57,6 +65,7 @@ def run_title_state(spark: SparkSession, source: str, state_dir: str,
     changelog = f"{state_dir}/titles"
     writer = winners.writeStream.outputMode("update").foreachBatch(batch_writer(changelog))
     run_available(writer, f"{state_dir}/checkpoints/titles")
+    shorten_changelog(spark, changelog, _WINNER_SCHEMA, _latest_state)
     return changelog
 
 
@@ -110,6 +119,7 @@ def stream_additions_by_quarter(spark: SparkSession, source: str, state_dir: str
     changelog = f"{state_dir}/additions"
     writer = winners.writeStream.outputMode("update").foreachBatch(batch_writer(changelog))
     run_available(writer, f"{state_dir}/checkpoints/additions")
+    shorten_changelog(spark, changelog, _GROUP_SCHEMA, _latest_state)
     current = read_changelog(spark, changelog, _GROUP_SCHEMA).groupBy("imdb_id").agg(F.max("w").alias("w"))
     return (current.where("w.counted").groupBy("w.year", "w.quarter", "w.type_name")
             .agg(F.count(F.lit(1)).alias("n_added")))
@@ -120,6 +130,11 @@ def stream_additions_by_quarter(spark: SparkSession, source: str, state_dir: str
 _HOURLY_SCHEMA = "window_start timestamp, imdb_id string, n_upserts long, n_deletes long"
 
 
+def _summed_hours(log: DataFrame) -> DataFrame:
+    return log.groupBy("window_start", "imdb_id").agg(F.sum("n_upserts").alias("n_upserts"),
+                                                      F.sum("n_deletes").alias("n_deletes"))
+
+
 def stream_hourly_update_counts(spark: SparkSession, source: str, state_dir: str,
                                 max_files_per_trigger: int | None = 1) -> DataFrame:
     """Change events per UTC hour of change time, each event once, late events included.
@@ -139,6 +154,7 @@ def stream_hourly_update_counts(spark: SparkSession, source: str, state_dir: str
     changelog = f"{state_dir}/hourly"
     writer = feed.writeStream.outputMode("append").foreachBatch(batch_writer(changelog, per_hour))
     run_available(writer, f"{state_dir}/checkpoints/hourly")
+    shorten_changelog(spark, changelog, _HOURLY_SCHEMA, _summed_hours)
     log = read_changelog(spark, changelog, _HOURLY_SCHEMA)
     return log.groupBy("window_start").agg(
         F.sum("n_upserts").cast("long").alias("n_upserts"),
@@ -177,9 +193,8 @@ def stream_latest_title_metrics(spark: SparkSession, source: str, state_dir: str
     changelog = f"{state_dir}/polls"
     writer = state.writeStream.outputMode("update").foreachBatch(batch_writer(changelog))
     run_available(writer, f"{state_dir}/checkpoints/polls")
+    shorten_changelog(spark, changelog, _METRICS_SCHEMA, _latest_state)
     log = read_changelog(spark, changelog, _METRICS_SCHEMA)
-    latest = log.groupBy("imdb_id").agg(F.max("batch_id").alias("batch_id"))
-    current = log.join(latest, ["imdb_id", "batch_id"])
-    return current.select("imdb_id", "last_polled_at", F.col("r.v").alias("imdb_rating"),
+    return _latest_state(log).select("imdb_id", "last_polled_at", F.col("r.v").alias("imdb_rating"),
                           F.col("v.v").alias("imdb_votes"), F.col("m.v").alias("metascore"),
                           F.col("n_polls").cast("long").alias("n_polls"))

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
+from pathlib import Path
+
+import pytest
 
 from reelhouse.catalogue import CATALOGUE_COLUMNS
 from reelhouse.session import new_run_dir
-from reelhouse.streaming import feeds
+from reelhouse.streaming import changelog, feeds
+from tests.compare import rows_of
 
 T0 = dt.datetime(2025, 3, 1, 10, 0, 0)
 
@@ -90,7 +95,6 @@ def test_incremental_additions_equal_a_recount_of_current_titles(spark, sf001):
     from pyspark.sql import functions as F
 
     from reelhouse.sources.tables import read_table
-    from tests.compare import rows_of
 
     run = new_run_dir(spark, "stream_test")
     feed = read_table(spark, sf001, "title_updates")
@@ -100,3 +104,21 @@ def test_incremental_additions_equal_a_recount_of_current_titles(spark, sf001):
     live = feeds.stream_additions_by_quarter(spark, f"{run}/feed/*", f"{run}/additions")
     recount = feeds.additions_of(feeds.stream_title_upserts(spark, f"{run}/feed/*", f"{run}/titles"))
     assert rows_of(live.collect()) == rows_of(recount.select("year", "quarter", "type_name", "n_added").collect())
+
+
+@pytest.mark.parametrize("job", [feeds.stream_title_upserts, feeds.stream_additions_by_quarter,
+                                 feeds.stream_hourly_update_counts])
+def test_shortened_logs_give_the_same_results(spark, monkeypatch, job):
+    run = new_run_dir(spark, "stream_test")
+    batches = [[_event(10 * b + n, f"tt{n}", (7 * b + n) % 5, b, "delete" if (b + n) % 4 == 0 else "upsert",
+                       added=f"May {b + 1}, 202{n}") for n in range(b, b + 3)] for b in range(4)]
+    whole, short = f"{run}/whole", f"{run}/short"
+    for first in (0, 2):  # the second time, the log goes on after a stored table
+        for b in (first, first + 1):
+            _write(spark, f"{run}/feed", f"b{b}", batches[b])
+        want = rows_of(job(spark, f"{run}/feed/*", whole).collect())
+        with monkeypatch.context() as soon:
+            soon.setattr(feeds, "shorten_changelog", partial(changelog.shorten_changelog, longest=1))
+            got = rows_of(job(spark, f"{run}/feed/*", short).collect())
+        assert got == want and want
+        assert len(list(Path(short).glob("*_shortened"))) == 1
