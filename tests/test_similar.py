@@ -28,6 +28,8 @@ def test_most_in_common_equals_a_comparison_of_all_pairs(spark, pairwise):
     rows = [(f"r{n:03}", draw.sample("abcdefghijkl", draw.randint(0, 4)) + ["star"] * draw.randint(0, 2),
              draw.sample("stuv", draw.randint(0, 3))) for n in range(150)]
     rows += [(f"same{n:02}", ["star", "a"], ["s"]) for n in range(30)]  # more equal rows than are listed
+    # a series: the same cast, each time with a guest
+    rows += [(f"part{n:02}", ["star", "p", "q", "r", f"guest{n // 2}"], ["s", "t", "u"][:n % 4]) for n in range(40)]
     rows += [("none", None, ["s"]), ("nulls", [None, "b"], None), ("alone", ["x"], ["s"])]
     table = spark.createDataFrame(rows, "id string, main array<string>, minor array<string>")
     got = [tuple(r) for r in most_in_common(table, "id", "main", "minor", 4, pairwise).collect()]
