@@ -7,6 +7,7 @@ batches. It is taken over in one commit, so a stopped run leaves the log as it w
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -17,6 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from reelhouse.sources.warehouse import commit, latest_commit, new_version, write_table
 
 LONGEST_TAIL = 100  # batches that readers fold before they are stored as one
+MOST_BATCHES = 4  # micro-batches in which a run takes the files of a folder
 
 
 def batch_writer(path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
@@ -73,11 +75,22 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
 
 
 def folder_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder of Parquet files read as a stream; files added later are picked up."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    """A folder of Parquet files read as a stream; files added later are picked up.
+
+    Each micro-batch loads and stores all partitions of the state. So unless the caller sets the files of a
+    batch, they grow with the folder, and a run has at most `MOST_BATCHES`."""
+    if max_files_per_trigger is None:
+        max_files_per_trigger = max(1, math.ceil(_count_files(spark, path, schema) / MOST_BATCHES))
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
+
+
+def _count_files(spark: SparkSession, path: str, schema) -> int:
+    try:
+        return len(spark.read.schema(schema).parquet(path).inputFiles())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
 
 
 def latest_rows(changelog: DataFrame, key: str) -> DataFrame:

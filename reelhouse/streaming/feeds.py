@@ -175,7 +175,7 @@ def _latest(value) -> F.Column:
 
 
 def stream_latest_title_metrics(spark: SparkSession, source: str, state_dir: str,
-                                max_files_per_trigger: int | None = 1) -> DataFrame:
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Latest parsed rating, votes and metascore per title from the polls read as a stream.
 
     A streaming deduplication on poll_id drops stored copies (its state is keyed by poll id,

@@ -122,3 +122,17 @@ def test_shortened_logs_give_the_same_results(spark, monkeypatch, job):
             got = rows_of(job(spark, f"{run}/feed/*", short).collect())
         assert got == want and want
         assert len(list(Path(short).glob("*_shortened"))) == 1
+
+
+@pytest.mark.parametrize("job", [feeds.stream_latest_title_metrics])
+def test_many_files_are_taken_in_few_batches(spark, job):
+    run = new_run_dir(spark, "stream_test")
+    if job is feeds.stream_latest_title_metrics:  # made-up polls for the test
+        rows = spark.createDataFrame([(n, f"tt{n % 5}", T0, "7.5", "1,000", "N/A") for n in range(30)], feeds.POLL_SCHEMA)
+    else:
+        rows = spark.createDataFrame([_event(n, f"tt{n % 5}", n, n) for n in range(30)], feeds.UPDATE_SCHEMA)
+    rows.repartition(10).write.parquet(f"{run}/feed/b0")
+    want = rows_of(job(spark, f"{run}/feed/*", f"{run}/by_file", 1).collect())
+    assert rows_of(job(spark, f"{run}/feed/*", f"{run}/state").collect()) == want and want
+    assert len(list(Path(f"{run}/by_file").glob("*/batch_id=*"))) > 4
+    assert 1 < len(list(Path(f"{run}/state").glob("*/batch_id=*"))) <= 4
