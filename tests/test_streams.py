@@ -125,7 +125,8 @@ def test_shortened_logs_give_the_same_results(spark, monkeypatch, job):
 
 
 @pytest.mark.parametrize("job", [feeds.stream_latest_title_metrics,
-                                 feeds.stream_hourly_update_counts])
+                                 feeds.stream_hourly_update_counts,
+                                 feeds.stream_additions_by_quarter])
 def test_many_files_are_taken_in_few_batches(spark, job):
     run = new_run_dir(spark, "stream_test")
     if job is feeds.stream_latest_title_metrics:  # made-up polls for the test
