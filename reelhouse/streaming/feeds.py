@@ -51,7 +51,7 @@ _latest_state = partial(latest_rows, key="imdb_id")
 # -- current titles -------------------------------------------------------------------------
 
 def run_title_state(spark: SparkSession, source: str, state_dir: str,
-                    max_files_per_trigger: int | None = 1) -> str:
+                    max_files_per_trigger: int | None = None) -> str:
     """Maintain the winning event of every title from the feed folder `source`.
 
     The state is one aggregate per imdb_id: the maximum of (changed_at, update_id, event),
@@ -80,7 +80,7 @@ def current_titles(spark: SparkSession, changelog: str) -> DataFrame:
 
 
 def stream_title_upserts(spark: SparkSession, source: str, state_dir: str,
-                         max_files_per_trigger: int | None = 1) -> DataFrame:
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Current state of every title from the change feed read as a stream."""
     return current_titles(spark, run_title_state(spark, source, state_dir, max_files_per_trigger))
 

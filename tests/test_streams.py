@@ -124,9 +124,8 @@ def test_shortened_logs_give_the_same_results(spark, monkeypatch, job):
         assert len(list(Path(short).glob("*_shortened"))) == 1
 
 
-@pytest.mark.parametrize("job", [feeds.stream_latest_title_metrics,
-                                 feeds.stream_hourly_update_counts,
-                                 feeds.stream_additions_by_quarter])
+@pytest.mark.parametrize("job", [feeds.stream_title_upserts, feeds.stream_additions_by_quarter,
+                                 feeds.stream_hourly_update_counts, feeds.stream_latest_title_metrics])
 def test_many_files_are_taken_in_few_batches(spark, job):
     run = new_run_dir(spark, "stream_test")
     if job is feeds.stream_latest_title_metrics:  # made-up polls for the test
