@@ -8,6 +8,7 @@ import random
 import pytest
 
 from reelhouse.catalogue import CATALOGUE_COLUMNS
+from reelhouse.operators import similar
 from reelhouse.operators.similar import most_in_common
 from reelhouse.plans import changes, credits
 
@@ -37,6 +38,16 @@ def test_most_in_common_equals_a_comparison_of_all_pairs(spark, pairwise):
     assert set(got) == _by_pairs(rows, 4)
 
 
+def test_lists_of_compared_rows_are_not_sent_to_every_task(spark, capsys):
+    held = spark.createDataFrame([("r1", [-2, -1, 5], [-2]), ("r2", [-2, 5], [-2]), ("r3", [-3], [-3])],
+                                 "profile string, items array<long>, shared array<long>")
+    near = similar._nearest(held, similar._holders(held, 1, 2), 1)
+    near.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {(r.profile, tuple(tuple(n) for n in r.near)) for r in near.collect()} == {
+        ("r1", ((-2, -1, "r1"), (-1, -1, "r2"))), ("r2", ((-1, -1, "r1"), (-1, -1, "r2"))), ("r3", ((-1, 0, "r3"),))}
+
+
 def test_titles_are_similar_by_people_in_any_role(spark):
     # made-up credits for the test
     rows = [("t1", "Ann", None, "Bo, Cy", "Drama, War"), ("t1", "Ann", None, "Bo, Cy", "Drama, War"),
